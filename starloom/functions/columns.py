@@ -75,7 +75,7 @@ def split_date(df: DataFrame, d: str, prefix: str) -> DataFrame:
 
 def log_file_date(path: ColumnOrName) -> Column:
     """The YYYY-MM-DD date embedded in a log file name, as a DATE."""
-    return F.to_date(F.regexp_extract(_col(path), r"(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
+    return F.try_to_date(F.regexp_extract(_col(path), r"(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
 
 
 # --- keys and numbers -----------------------------------------------------

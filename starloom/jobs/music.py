@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import quality
 from ..plans import music
+from ..sources.schemas import STAR_KEYS, STAR_REQUIRED
 from ..sources.tables import Tables
 
 # Shared DuckDB building blocks: plays with decoded time and user, and the
@@ -165,3 +167,94 @@ def paid_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
 def paid_plays_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Paid-level plays per listener location in the warehouse fact."""
     return music.paid_plays_by_location(_warehouse_rows(Tables(spark, tables_dir)))
+
+
+# --- quality reports of the warehouse star ------------------------------------
+
+TABLE_ROW_COUNTS_SQL = "WITH" + WAREHOUSE_FACT_SQL + """
+SELECT 'staging_events' AS table_name, (SELECT count(*) FROM play_log) AS row_count
+UNION ALL SELECT 'staging_songs', (SELECT count(*) FROM song_catalog)
+UNION ALL SELECT 'songplays', (SELECT count(*) FROM fact)
+UNION ALL SELECT 'users', (SELECT count(*) FROM (""" + DIM_USERS_SQL.replace("WITH", "WITH ", 1) + """))
+UNION ALL SELECT 'songs', (SELECT count(*) FROM (""" + DIM_SONGS_SQL + """))
+UNION ALL SELECT 'artists', (SELECT count(*) FROM (""" + DIM_ARTISTS_SQL + """))
+UNION ALL SELECT 'time', (SELECT count(DISTINCT start_time) FROM fact)"""
+
+NONEMPTY_GATE_SQL = """
+SELECT table_name, row_count > 0 AS has_rows FROM (""" + TABLE_ROW_COUNTS_SQL + """)
+WHERE table_name NOT LIKE 'staging%'"""
+
+REQUIRED_NULL_CHECK_SQL = "WITH" + WAREHOUSE_FACT_SQL + """,
+users AS (SELECT DISTINCT user_id, firstName AS first_name, lastName AS last_name, gender, level
+          FROM plays WHERE user_id IS NOT NULL),
+songs AS (""" + DIM_SONGS_SQL + """),
+artists AS (""" + DIM_ARTISTS_SQL + """)
+SELECT * FROM (VALUES
+  ('songplays', 'start_time', (SELECT count(*) - count(start_time) FROM fact)),
+  ('songplays', 'user_id', (SELECT count(*) - count(user_id) FROM fact)),
+  ('songplays', 'song_id', (SELECT count(*) - count(song_id) FROM fact)),
+  ('songplays', 'artist_id', (SELECT count(*) - count(artist_id) FROM fact)),
+  ('users', 'user_id', (SELECT count(*) - count(user_id) FROM users)),
+  ('users', 'first_name', (SELECT count(*) - count(first_name) FROM users)),
+  ('users', 'last_name', (SELECT count(*) - count(last_name) FROM users)),
+  ('users', 'gender', (SELECT count(*) - count(gender) FROM users)),
+  ('users', 'level', (SELECT count(*) - count(level) FROM users)),
+  ('songs', 'song_id', (SELECT count(*) - count(song_id) FROM songs)),
+  ('songs', 'title', (SELECT count(*) - count(title) FROM songs)),
+  ('songs', 'artist_id', (SELECT count(*) - count(artist_id) FROM songs)),
+  ('songs', 'year', (SELECT count(*) - count(year) FROM songs)),
+  ('artists', 'artist_id', (SELECT count(*) - count(artist_id) FROM artists)),
+  ('artists', 'name', (SELECT count(*) - count(name) FROM artists)),
+  ('time', 'start_time', 0), ('time', 'hour', 0), ('time', 'day', 0), ('time', 'week', 0),
+  ('time', 'month', 0), ('time', 'year', 0), ('time', 'weekday', 0)
+) AS r(table_name, column_name, null_count)"""
+
+DUPLICATE_KEY_REPORT_SQL = "WITH" + WAREHOUSE_FACT_SQL + """,
+users AS (SELECT DISTINCT user_id, firstName AS first_name, lastName AS last_name, gender, level
+          FROM plays WHERE user_id IS NOT NULL),
+songs AS (""" + DIM_SONGS_SQL + """),
+artists AS (""" + DIM_ARTISTS_SQL + """)
+SELECT 'users' AS table_name, CAST(user_id AS VARCHAR) AS key_value, count(*) AS copies
+FROM users GROUP BY 2 HAVING count(*) > 1
+UNION ALL SELECT 'songs', song_id, count(*) FROM songs GROUP BY 2 HAVING count(*) > 1
+UNION ALL SELECT 'artists', artist_id, count(*) FROM artists GROUP BY 2 HAVING count(*) > 1"""
+
+
+def warehouse_star(t: Tables) -> dict[str, DataFrame]:
+    """The five warehouse star tables (fact without IDs: reports only count it)."""
+    fact = _warehouse_rows(t)
+    return {
+        "songplays": fact,
+        "users": music.dim_users(t.play_log),
+        "songs": music.dim_songs(t.song_catalog),
+        "artists": music.dim_artists(t.song_catalog),
+        "time": music.dim_time(fact),
+    }
+
+
+def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts of the two staging tables and five star tables."""
+    t = Tables(spark, tables_dir)
+    return quality.row_count_report({"staging_events": t.play_log,
+                                     "staging_songs": t.song_catalog, **warehouse_star(t)})
+
+
+def nonempty_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Has-rows report of the star tables; raises naming the first empty one."""
+    return quality.require_not_empty(warehouse_star(Tables(spark, tables_dir)))
+
+
+def required_null_check(spark: SparkSession, tables_dir: str, refuse: bool = False) -> DataFrame:
+    """NULL counts of the required star columns; ``refuse`` raises on any NULL."""
+    star = warehouse_star(Tables(spark, tables_dir))
+    report = quality.null_counts({name: (star[name], cols)
+                                  for name, cols in STAR_REQUIRED.items()})
+    if refuse:
+        quality.refuse_nulls(report)
+    return report
+
+
+def duplicate_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Key values repeated in the warehouse dimensions."""
+    star = warehouse_star(Tables(spark, tables_dir))
+    return quality.duplicate_keys({name: (star[name], key) for name, key in STAR_KEYS.items()})
