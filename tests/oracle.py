@@ -65,6 +65,29 @@ def _norm(v):
     return v
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-6, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _pair_close(missing: Counter, extra: Counter):
+    """Matches leftover rows that differ only by float rounding."""
+    left = list(missing.elements())
+    right = list(extra.elements())
+    unmatched = []
+    for row in left:
+        for i, other in enumerate(right):
+            if _close(row, other):
+                del right[i]
+                break
+        else:
+            unmatched.append(row)
+    return Counter(unmatched), Counter(right)
+
+
 def spark_rows(df: DataFrame):
     return [tuple(_norm(v) for v in r) for r in df.collect()]
 
@@ -81,6 +104,7 @@ def assert_matches_sql(df: DataFrame, sql: str, tables_dir: str, check_types: bo
     want = Counter(tuple(_norm(v) for v in r) for r in rows)
     missing = want - got
     extra = got - want
+    missing, extra = _pair_close(missing, extra)
     assert not missing and not extra, (
         f"rows differ: {sum(missing.values())} missing, {sum(extra.values())} extra; "
         f"missing e.g. {list(missing)[:3]}, extra e.g. {list(extra)[:3]}")
