@@ -258,3 +258,17 @@ def duplicate_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Key values repeated in the warehouse dimensions."""
     star = warehouse_star(Tables(spark, tables_dir))
     return quality.duplicate_keys({name: (star[name], key) for name, key in STAR_KEYS.items()})
+
+
+def songplays_partitioned(spark: SparkSession, tables_dir: str,
+                          out_dir: str | None = None) -> DataFrame:
+    """Lake fact written partitioned by year and month (overwriting), read back."""
+    from ..jobs.loads import LAKE_FACT
+    from ..operators.sinks import read_back, write_overwrite
+    from ..session import scratch_path
+
+    t = Tables(spark, tables_dir)
+    path = out_dir or scratch_path(spark, "songplays")
+    write_overwrite(music.songplays(t.play_log, t.song_catalog, music.LAKE), path,
+                    ["year", "month"])
+    return read_back(spark, path, LAKE_FACT)
