@@ -190,3 +190,22 @@ def sample_plays_by_level(play_log: DataFrame, fraction: float = 0.01,
     plays = play_log.where(is_play())
     return plays.where(F.rand(seed) < fraction).select(
         "level", "sessionId", "itemInSession", "ts", "userId", "song", "artist")
+
+
+def level_upgrades(play_log: DataFrame) -> DataFrame:
+    """Moves from level 'free' to 'paid' in each listener's rows (by time, then item).
+
+    One row per upgrade: ``user_id``, ``upgraded_at`` (the first paid row)
+    and ``free_since`` (the first row of the free run before it).  Built on
+    the skew-safe run scan; the final window runs over runs, not rows.
+    """
+    rows = play_log.where(F.trim(F.col("userId")) != "").select(
+        user_id_int("userId").alias("user_id"), "ts", "itemInSession", "level")
+    runs = constant_runs(rows, ["user_id"], ["ts", "itemInSession"], "level")
+    w = Window.partitionBy("user_id").orderBy("start_ts", "start_itemInSession")
+    ordered = runs.select("user_id", "level", "start_ts",
+                          F.lag("level").over(w).alias("_prev_level"),
+                          F.lag("start_ts").over(w).alias("_prev_start"))
+    return ordered.where((F.col("level") == "paid") & (F.col("_prev_level") == "free")).select(
+        "user_id", epoch_millis("start_ts").alias("upgraded_at"),
+        epoch_millis("_prev_start").alias("free_since"))
