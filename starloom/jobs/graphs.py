@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components, dense_ids, pagerank
 from ..operators.sequence import consecutive_pairs
-from ..plans.listening import is_play, unique_events
+from ..plans.listening import SONG_COLUMNS, is_play, unique_events
 from ..sources.tables import Tables
 
 
@@ -45,7 +45,7 @@ def song_transition_rank(play_log: DataFrame, damping: float = 0.85,
     with a range-partitioned scan so a long session is not one task.  Pairs
     are numbered densely first, so the iterations join on integers.
     """
-    plays = unique_events(play_log.where(is_play()))
+    plays = unique_events(play_log.where(is_play()), SONG_COLUMNS)
     steps = consecutive_pairs(plays, ["sessionId"], ["itemInSession"], ["song", "artist"])
     nodes = dense_ids(plays.where(F.col("song").isNotNull() & F.col("artist").isNotNull()),
                       ["song", "artist"])

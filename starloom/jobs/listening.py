@@ -15,22 +15,14 @@ from ..plans import keyed, listening
 from ..session import scratch_path
 from ..sources.tables import Tables
 
-# Columns of the raw log in table order; copies of one event are resolved to
-# the copy with the greatest (ts, log_file), then the greatest other values.
-LOG_COLUMNS = ["artist", "auth", "firstName", "gender", "itemInSession", "lastName", "length",
-               "level", "location", "method", "page", "registration", "sessionId", "song",
-               "status", "ts", "userAgent", "userId", "log_file"]
-_PICK = ", ".join(f"{c} DESC NULLS LAST" for c in
-                  ["ts", "log_file"] + [c for c in LOG_COLUMNS
-                                        if c not in ("sessionId", "itemInSession")])
+def unique_events_sql(where: str, columns: list[str]) -> str:
+    """Copies of one event resolved as in ``plans.listening.unique_events``."""
+    values = [c for c in columns if c not in ("sessionId", "itemInSession")]
+    pick = ", ".join(f"{c} DESC NULLS LAST" for c in ["ts", "log_file", *values])
+    return (f"SELECT DISTINCT ON (sessionId, itemInSession) {', '.join(columns)} "
+            f"FROM play_log WHERE {where} ORDER BY sessionId, itemInSession, {pick}")
 
 
-def unique_events_sql(where: str = "TRUE") -> str:
-    return (f"SELECT DISTINCT ON (sessionId, itemInSession) * FROM play_log WHERE {where} "
-            f"ORDER BY sessionId, itemInSession, {_PICK}")
-
-
-UNIQUE_EVENTS_SQL = unique_events_sql()
 LISTENER_SQL = "CASE WHEN trim(userId) <> '' THEN userId END"
 
 DAILY_ACTIVE_USERS_SQL = f"""
@@ -38,13 +30,13 @@ SELECT CAST(make_timestamp(ts * 1000) AS DATE) AS day,
        count(DISTINCT {LISTENER_SQL}) AS active_users,
        count(*) FILTER (WHERE page = 'NextSong') AS plays,
        count(*) FILTER (WHERE page = 'NextSong' AND level = 'paid') AS paid_plays
-FROM ({UNIQUE_EVENTS_SQL}) GROUP BY 1"""
+FROM ({unique_events_sql("TRUE", listening.DAILY_COLUMNS)}) GROUP BY 1"""
 
 HOURLY_PLAY_PROFILE_SQL = f"""
 SELECT CAST(dayofweek(make_timestamp(ts * 1000)) AS INTEGER) AS weekday,
        CAST(hour(make_timestamp(ts * 1000)) AS INTEGER) AS hour,
        count(*) AS plays, count(DISTINCT {LISTENER_SQL}) AS listeners
-FROM ({unique_events_sql("page = 'NextSong'")})
+FROM ({unique_events_sql("page = 'NextSong'", listening.HOURLY_COLUMNS)})
 GROUP BY 1, 2"""
 
 SESSION_SUMMARY_SQL = f"""
@@ -55,12 +47,12 @@ SELECT TRY_CAST(userId AS INTEGER) AS user_id, sessionId AS session_id,
        sum(length) FILTER (WHERE page = 'NextSong') AS listened_seconds,
        count(DISTINCT (song, artist)) FILTER (
          WHERE page = 'NextSong' AND song IS NOT NULL AND artist IS NOT NULL) AS distinct_songs
-FROM ({unique_events_sql("trim(userId) <> ''")})
+FROM ({unique_events_sql("trim(userId) <> ''", listening.SESSION_COLUMNS)})
 GROUP BY 1, 2"""
 
 USER_LEVEL_HISTORY_SQL = f"""
 WITH e AS (SELECT TRY_CAST(userId AS INTEGER) AS user_id, ts, itemInSession, level
-           FROM ({unique_events_sql("trim(userId) <> ''")})),
+           FROM ({unique_events_sql("trim(userId) <> ''", listening.LEVEL_COLUMNS)})),
 r AS (SELECT *, CASE WHEN row_number() OVER w = 1 OR lag(level) OVER w IS DISTINCT FROM level
                      THEN 1 ELSE 0 END AS new_run
       FROM e WINDOW w AS (PARTITION BY user_id ORDER BY ts, itemInSession)),
@@ -71,14 +63,15 @@ SELECT user_id, level, make_timestamp(min(ts) * 1000) AS valid_from,
 FROM g GROUP BY user_id, run, level"""
 
 TOP_SONGS_BY_LOCATION_SQL = f"""
-WITH e AS ({unique_events_sql("page = 'NextSong' AND location IS NOT NULL")}),
+WITH e AS ({unique_events_sql("page = 'NextSong' AND location IS NOT NULL",
+                              listening.LOCATION_COLUMNS)}),
 c AS (SELECT location, song, artist, count(*) AS plays FROM e GROUP BY ALL),
 r AS (SELECT *, row_number() OVER (PARTITION BY location ORDER BY plays DESC,
                                    song ASC NULLS FIRST, artist ASC NULLS FIRST) AS rank FROM c)
 SELECT location, CAST(rank AS INTEGER) AS rank, song, artist, plays FROM r WHERE rank <= 3"""
 
 ARTIST_PLAY_SHARE_SQL = f"""
-WITH e AS ({unique_events_sql("page = 'NextSong'")})
+WITH e AS ({unique_events_sql("page = 'NextSong'", listening.ARTIST_COLUMNS)})
 SELECT artist, count(*) AS plays, count(DISTINCT {LISTENER_SQL}) AS listeners,
        count(*) / (SELECT count(*) FROM e) AS share
 FROM e GROUP BY artist"""

@@ -19,15 +19,29 @@ from .music import PLAY_PAGE
 EVENT_KEY = ["sessionId", "itemInSession"]
 
 
-def unique_events(play_log: DataFrame) -> DataFrame:
+# Columns each analysis reads; events are de-duplicated on these alone, so
+# wide columns such as user agents never enter the shuffle.
+EVENT_ORDER = ["ts", "log_file"]
+DAILY_COLUMNS = [*EVENT_KEY, *EVENT_ORDER, "userId", "page", "level"]
+HOURLY_COLUMNS = [*EVENT_KEY, *EVENT_ORDER, "userId"]
+SESSION_COLUMNS = [*EVENT_KEY, *EVENT_ORDER, "userId", "page", "length", "song", "artist"]
+LEVEL_COLUMNS = [*EVENT_KEY, *EVENT_ORDER, "userId", "level"]
+LOCATION_COLUMNS = [*EVENT_KEY, *EVENT_ORDER, "location", "song", "artist"]
+ARTIST_COLUMNS = [*EVENT_KEY, *EVENT_ORDER, "artist", "userId"]
+SONG_COLUMNS = [*EVENT_KEY, *EVENT_ORDER, "song", "artist"]
+
+
+def unique_events(play_log: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Log rows with copies of one event (same session and item) removed.
 
-    Copies are expected to be identical; should they differ, the copy with the
-    greatest (ts, log_file), then the greatest other values, is kept, so the
-    choice never depends on partitioning.
+    Only ``columns`` are kept (all when not given).  Copies are expected to be
+    identical; should they differ, the copy with the greatest (ts, log_file),
+    then the greatest remaining values, is kept, so the choice never depends
+    on partitioning.
     """
-    values = [c for c in play_log.columns if c not in EVENT_KEY]
-    return latest_per_key(play_log, EVENT_KEY, ["ts", "log_file"], values)
+    rows = play_log.select(*columns) if columns else play_log
+    values = [c for c in rows.columns if c not in EVENT_KEY]
+    return latest_per_key(rows, EVENT_KEY, EVENT_ORDER, values)
 
 
 def is_play() -> Column:
@@ -41,7 +55,8 @@ def listener() -> Column:
 
 def daily_active_users(play_log: DataFrame) -> DataFrame:
     """Per UTC day: distinct active listeners (any page), plays and paid plays."""
-    events = unique_events(play_log).withColumn("day", F.to_date(epoch_millis("ts")))
+    events = unique_events(play_log, DAILY_COLUMNS).withColumn(
+        "day", F.to_date(epoch_millis("ts")))
     return events.groupBy("day").agg(
         F.count_distinct(listener()).alias("active_users"),
         F.count_if(is_play()).alias("plays"),
@@ -51,7 +66,7 @@ def daily_active_users(play_log: DataFrame) -> DataFrame:
 def hourly_play_profile(play_log: DataFrame) -> DataFrame:
     """Plays and distinct listeners per weekday (0 = Sunday) and UTC hour."""
     t = epoch_millis("ts")
-    plays = unique_events(play_log.where(is_play()))
+    plays = unique_events(play_log.where(is_play()), HOURLY_COLUMNS)
     return plays.groupBy(weekday_number(t, "sunday0").alias("weekday"),
                          F.hour(t).alias("hour")).agg(
         F.count(F.lit(1)).alias("plays"), F.count_distinct(listener()).alias("listeners"))
@@ -59,7 +74,7 @@ def hourly_play_profile(play_log: DataFrame) -> DataFrame:
 
 def session_summary(play_log: DataFrame) -> DataFrame:
     """One row per (user, session): span, events, plays, seconds and songs listened."""
-    rows = unique_events(play_log.where(F.trim(F.col("userId")) != ""))
+    rows = unique_events(play_log.where(F.trim(F.col("userId")) != ""), SESSION_COLUMNS)
     play = is_play()
     return rows.groupBy(user_id_int("userId").alias("user_id"),
                         F.col("sessionId").alias("session_id")).agg(
@@ -78,7 +93,7 @@ def user_level_history(play_log: DataFrame) -> DataFrame:
     Runs are found by a range-partitioned scan (see ``constant_runs``), so a
     listener with a large share of the log is spread over many tasks.
     """
-    rows = unique_events(play_log.where(F.trim(F.col("userId")) != "")).select(
+    rows = unique_events(play_log.where(F.trim(F.col("userId")) != ""), LEVEL_COLUMNS).select(
         user_id_int("userId").alias("user_id"), "ts", "itemInSession", "level")
     runs = constant_runs(rows, ["user_id"], ["ts", "itemInSession"], "level")
     return runs.select("user_id", "level",
@@ -94,7 +109,8 @@ def top_songs_by_location(play_log: DataFrame, k: int = 3) -> DataFrame:
     then runs over those counts, whose size per location is bounded by the
     number of distinct songs, not by plays.
     """
-    plays = unique_events(play_log.where(is_play() & F.col("location").isNotNull()))
+    plays = unique_events(play_log.where(is_play() & F.col("location").isNotNull()),
+                          LOCATION_COLUMNS)
     counts = plays.groupBy("location", "song", "artist").agg(F.count(F.lit(1)).alias("plays"))
     w = Window.partitionBy("location").orderBy(F.desc("plays"), F.asc("song"), F.asc("artist"))
     ranked = counts.withColumn("rank", F.row_number().over(w))
@@ -108,7 +124,7 @@ def artist_play_share(play_log: DataFrame) -> DataFrame:
     The total is a scalar subquery, evaluated once and inlined, so no join
     or unpartitioned window is needed to divide by it.
     """
-    plays = unique_events(play_log.where(is_play()))
+    plays = unique_events(play_log.where(is_play()), ARTIST_COLUMNS)
     total = plays.agg(F.count(F.lit(1))).scalar()
     per_artist = plays.groupBy("artist").agg(
         F.count(F.lit(1)).alias("plays"), F.count_distinct(listener()).alias("listeners"))
@@ -158,7 +174,8 @@ def approx_session_length_quantiles(play_log: DataFrame,
     ``percentile_approx`` keeps a mergeable sketch per partition; with
     ``accuracy`` a the rank error is at most n / a.
     """
-    per_session = (unique_events(play_log.where(is_play() & (F.trim(F.col("userId")) != "")))
+    per_session = (unique_events(play_log.where(is_play() & (F.trim(F.col("userId")) != "")),
+                                 HOURLY_COLUMNS)
                    .groupBy("userId", "sessionId").agg(F.count(F.lit(1)).alias("x")))
     qs = F.array(*[F.lit(q) for q in quantiles])
     est = per_session.agg(F.percentile_approx("x", qs, accuracy).alias("_v"))
