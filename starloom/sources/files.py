@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.columns import blank_to_null, epoch_millis, user_id_int
+from ..functions.columns import blank_to_null, epoch_millis, truncate_to_width, user_id_int
 from .schemas import PLAY_LOG, SONG_CATALOG, STAGING_EVENTS
 
 # The log with the name of the file each line came from.
@@ -158,3 +158,34 @@ def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append",
                properties: dict[str, str] | None = None) -> None:
     """Publishes a DataFrame to a relational table, one connection per partition."""
     df.write.jdbc(url, table, mode=mode, properties=dict(properties or {}))
+
+
+def first_record_per_file(spark: SparkSession, path: str, schema: T.StructType,
+                          pattern: str | None = "*.json") -> DataFrame:
+    """The first JSON record of every file below ``path``.
+
+    For inputs that hold one record per file by convention: any further
+    records in a file are ignored.
+    """
+    whole = _any_depth(spark.read, pattern).text(path, wholetext=True)
+    first = F.substring_index(F.col("value"), "\n", 1)
+    return whole.select(F.from_json(first, schema).alias("r")).select("r.*")
+
+
+def stage_csv(spark: SparkSession, path: str | Sequence[str], schema: T.StructType,
+              widths: dict[str, int] | None = None) -> DataFrame:
+    """Comma CSV loaded by position into ``schema``, skipping one header line.
+
+    Blank text becomes NULL, text is cut to the column widths in bytes, and
+    values are cast strictly, so a malformed number fails the load.
+    """
+    names = [f"_c{i}" for i in range(len(schema.fields))]
+    raw = scan_csv(spark, path, ",", T.StructType([T.StructField(n, T.StringType())
+                                                   for n in names]))
+    cols = []
+    for name, field in zip(names, schema.fields):
+        value = blank_to_null(F.col(name))
+        if widths and field.name in widths:
+            value = truncate_to_width(value, widths[field.name])
+        cols.append(value.cast(field.dataType).alias(field.name))
+    return raw.select(*cols)

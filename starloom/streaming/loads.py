@@ -63,6 +63,18 @@ def fact_rows(log: DataFrame, lookup: DataFrame) -> DataFrame:
         "location", F.col("userAgent").alias("user_agent"))
 
 
+def fact_batch_writer(lookup: DataFrame, fact_path: str):
+    """The micro-batch sink: writes a batch's plays into its own partitions.
+
+    Replaying a batch id replaces the same ``(day, batch_id)`` partitions
+    with the same rows, so a batch retried after a failure is never doubled.
+    """
+    def load_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = fact_rows(batch, lookup).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        replace_partitions(rows, fact_path, ["day", "batch_id"])
+    return load_batch
+
+
 def start_incremental_play_load(spark: SparkSession, log_root: str, catalog: DataFrame,
                                 fact_path: str, checkpoint: str,
                                 max_files_per_trigger: int | None = None,
@@ -78,15 +90,12 @@ def start_incremental_play_load(spark: SparkSession, log_root: str, catalog: Dat
     write_overwrite(song_lookup(catalog), lookup_path)
     lookup = read_back(spark, lookup_path)
 
-    def load_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = fact_rows(batch, lookup).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        replace_partitions(rows, fact_path, ["day", "batch_id"])
-
     reader = spark.readStream.schema(files.PLAY_LOG_FILES).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = files.with_source_file(reader.json(log_root))
-    writer = stream.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
+    writer = (stream.writeStream.foreachBatch(fact_batch_writer(lookup, fact_path))
+              .option("checkpointLocation", checkpoint))
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
     elif available_now:
