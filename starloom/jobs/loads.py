@@ -171,18 +171,22 @@ class RunLockedError(RuntimeError):
 
 
 def run_exclusive(spark: SparkSession, lock_path: str, job: Callable[[], R],
-                  attempts: int = 3, wait_seconds: float = 300.0) -> R:
+                  attempts: int = 3, wait_seconds: float = 300.0,
+                  stale_after_seconds: float = 6 * 3600.0) -> R:
     """Runs ``job`` while holding a lock file, retrying failed attempts.
 
     The lock is created atomically on the shared file system, so a second
     run started meanwhile fails at once instead of loading the same data
-    twice.  The lock is removed when the run ends.
+    twice.  The lock is removed when the run ends; a lock left behind by a
+    run that died is taken over once it is older than ``stale_after_seconds``.
     """
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(lock_path)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.createNewFile(path):
-        raise RunLockedError(f"another run holds {lock_path}")
+        age = time.time() - fs.getFileStatus(path).getModificationTime() / 1000.0
+        if age < stale_after_seconds or not fs.delete(path, False) or not fs.createNewFile(path):
+            raise RunLockedError(f"another run holds {lock_path}")
     try:
         for attempt in range(1, attempts + 1):
             try:

@@ -8,6 +8,7 @@ test-suite runs both and compares them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import quality
 from ..plans import music
@@ -272,3 +273,52 @@ def songplays_partitioned(spark: SparkSession, tables_dir: str,
     write_overwrite(music.songplays(t.play_log, t.song_catalog, music.LAKE), path,
                     ["year", "month"])
     return read_back(spark, path, LAKE_FACT)
+
+
+# --- the four loading styles side by side ---------------------------------------------
+
+FACT_PROFILE_COUNTS_SQL = "WITH" + PLAYS_SQL + """,
+lookup AS (
+  SELECT title, artist_name, round(CAST(duration AS DECIMAL(18,6)), 5) AS d,
+         min(struct_pack(song_id := song_id, artist_id := artist_id)) AS pick
+  FROM song_catalog WHERE title IS NOT NULL AND artist_name IS NOT NULL AND duration IS NOT NULL
+  GROUP BY ALL),
+warehouse AS (
+  SELECT DISTINCT p.start_time, p.user_id, p.level, s.song_id, s.artist_id, p.sessionId,
+         p.location, p.userAgent
+  FROM plays p JOIN song_catalog s ON p.song = s.title AND p.artist = s.artist_name),
+relational AS (
+  SELECT l.pick.song_id AS song_id FROM plays p LEFT JOIN lookup l
+    ON p.song = l.title AND p.artist = l.artist_name
+   AND round(CAST(p.length AS DECIMAL(18,6)), 5) = l.d),
+lake AS (
+  SELECT s.song_id FROM plays p JOIN song_catalog s
+    ON p.song = s.title AND p.artist = s.artist_name),
+scheduled AS (
+  SELECT s.song_id FROM plays p LEFT JOIN song_catalog s
+    ON p.song = s.title AND p.artist = s.artist_name
+   AND round(CAST(p.length AS DECIMAL(18,6)), 0) = round(CAST(s.duration AS DECIMAL(18,6)), 0))
+SELECT 'warehouse' AS profile, count(*) AS fact_rows, count(song_id) AS matched_rows
+FROM warehouse
+UNION ALL SELECT 'relational', count(*), count(song_id) FROM relational
+UNION ALL SELECT 'lake', count(*), count(song_id) FROM lake
+UNION ALL SELECT 'scheduled', count(*), count(song_id) FROM scheduled"""
+
+
+def fact_profile_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and matched rows of the play fact under each of the four loading
+    styles, built from the same log and catalogue, to show how the choices
+    of join, keys and de-duplication change the fact."""
+    t = Tables(spark, tables_dir)
+    counts = {name: music.songplay_candidates(t.play_log, t.song_catalog, profile)
+              for name, profile in [("warehouse", music.WAREHOUSE),
+                                    ("relational", music.RELATIONAL),
+                                    ("lake", music.LAKE), ("scheduled", music.PIPELINE)]}
+    parts = [rows.agg(F.count(F.lit(1)).alias("fact_rows"),
+                      F.count("song_id").alias("matched_rows"))
+             .select(F.lit(name).alias("profile"), "fact_rows", "matched_rows")
+             for name, rows in counts.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -70,15 +70,18 @@ def write_csv_quoted(df: DataFrame, path: str) -> None:
 
 def write_clustered(df: DataFrame, path: str, cluster_by: Sequence[str],
                     sort_by: Sequence[str] = (), files: int | None = None) -> None:
-    """Stores rows grouped by ``cluster_by`` and ordered by ``sort_by`` in each file.
+    """Stores rows grouped by ``cluster_by`` and ordered by ``sort_by``.
 
-    Rows of one cluster key land in the same file group, and Parquet min/max
-    statistics on the sorted columns let a key lookup skip other row groups.
+    Rows are range-partitioned on ``(cluster_by, sort_by)``: each file holds
+    a contiguous key range in order, so Parquet min/max statistics let a key
+    lookup skip every other file and row group, and a key too large for one
+    file continues in the next one instead of overloading a single task.
     """
     spark = df.sparkSession
     n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (df.repartition(n, *cluster_by)
-     .sortWithinPartitions(*cluster_by, *sort_by)
+    keys = [*cluster_by, *sort_by]
+    (df.repartitionByRange(n, *keys)
+     .sortWithinPartitions(*keys)
      .write.mode("overwrite").parquet(path))
 
 

@@ -189,3 +189,30 @@ def stage_csv(spark: SparkSession, path: str | Sequence[str], schema: T.StructTy
             value = truncate_to_width(value, widths[field.name])
         cols.append(value.cast(field.dataType).alias(field.name))
     return raw.select(*cols)
+
+
+def stage_json_paths(spark: SparkSession, path: str | Sequence[str], schema: T.StructType,
+                     json_paths: Sequence[str]) -> DataFrame:
+    """JSON lines loaded through an ordered list of JSON paths, one per column.
+
+    ``json_paths[i]`` (e.g. ``"$['userId']"``) feeds ``schema.fields[i]``;
+    the value's text is cast strictly to the column type, and timestamp
+    columns are decoded from epoch milliseconds.
+    """
+    if len(json_paths) != len(schema.fields):
+        raise ValueError("one JSON path is needed per column")
+    lines = _any_depth(spark.read, "*.json").text(path)
+    cols = []
+    for field, json_path in zip(schema.fields, json_paths):
+        text = blank_to_null(F.get_json_object("value", json_path))
+        if isinstance(field.dataType, T.TimestampType):
+            value = epoch_millis(text.cast(T.DecimalType(20, 3)).cast(T.LongType()))
+        else:
+            value = text.cast(field.dataType)
+        cols.append(value.alias(field.name))
+    return lines.select(*cols)
+
+
+def project_positions(df: DataFrame, positions: Sequence[int], names: Sequence[str]) -> DataFrame:
+    """Keeps the columns at ``positions`` (0-based) under new ``names``."""
+    return df.select(*[F.col(f"`{df.columns[p]}`").alias(n) for p, n in zip(positions, names)])

@@ -23,6 +23,7 @@ CASES = [
     (music.nonempty_gate, music.NONEMPTY_GATE_SQL),
     (music.required_null_check, music.REQUIRED_NULL_CHECK_SQL),
     (music.duplicate_key_report, music.DUPLICATE_KEY_REPORT_SQL),
+    (music.fact_profile_counts, music.FACT_PROFILE_COUNTS_SQL),
     (travel.parse_port_codes, travel.PORT_CODES_SQL),
     (travel.parse_field_descriptions, travel.FIELD_DESCRIPTIONS_SQL),
     (travel.parse_value_formats, travel.VALUE_FORMATS_SQL),

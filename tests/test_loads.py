@@ -113,3 +113,22 @@ def test_lake_rerun_overwrites(spark, workdir):
     n1 = first.count()
     second, _ = job_loads.lake_star_build(spark, root, songs, out)
     assert second.count() == n1 == 4
+
+
+def test_stage_json_paths_and_positions(spark, workdir):
+    folder = os.path.join(workdir, "events")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "e.json"), "w", encoding="utf-8") as fh:
+        fh.write(json.dumps({"userId": "26", "ts": 1541105830796, "song": "Alpha"}) + "\n")
+        fh.write(json.dumps({"userId": "", "ts": 1541105830900}) + "\n")
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField("user_id", T.IntegerType()),
+                           T.StructField("start_time", T.TimestampType()),
+                           T.StructField("song", T.StringType())])
+    rows = files.stage_json_paths(spark, folder, schema,
+                                  ["$['userId']", "$['ts']", "$['song']"]).collect()
+    got = sorted((r.user_id, str(r.start_time), r.song) for r in rows)
+    assert got == [(None, "2018-11-01 20:57:10.900000", None),
+                   (26, "2018-11-01 20:57:10.796000", "Alpha")]
+    df = spark.createDataFrame([(1, 2, 3)], "a int, b int, c int")
+    assert files.project_positions(df, [2, 0], ["x", "y"]).columns == ["x", "y"]
