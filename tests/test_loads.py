@@ -127,8 +127,8 @@ def test_stage_json_paths_and_positions(spark, workdir):
                            T.StructField("song", T.StringType())])
     rows = files.stage_json_paths(spark, folder, schema,
                                   ["$['userId']", "$['ts']", "$['song']"]).collect()
-    got = sorted((r.user_id, str(r.start_time), r.song) for r in rows)
-    assert got == [(None, "2018-11-01 20:57:10.900000", None),
-                   (26, "2018-11-01 20:57:10.796000", "Alpha")]
+    got = sorted((str(r.start_time), r.user_id, r.song) for r in rows)
+    assert got == [("2018-11-01 20:57:10.796000", 26, "Alpha"),
+                   ("2018-11-01 20:57:10.900000", None, None)]
     df = spark.createDataFrame([(1, 2, 3)], "a int, b int, c int")
     assert files.project_positions(df, [2, 0], ["x", "y"]).columns == ["x", "y"]
