@@ -444,9 +444,11 @@ def length_of_stay_by_country(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def approx_distinct_travellers_per_port(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct admission numbers per port (HyperLogLog++, 1% error)."""
+    """Estimated distinct admission numbers per port (mergeable HLL sketch)."""
+    from ..plans.listening import approx_distinct
     return clean(Tables(spark, tables_dir)).groupBy("cod_port").agg(
-        F.approx_count_distinct("admnum", 0.01).alias("travellers"))
+        # The sketch hashes integers, text or bytes; a double's text is exact.
+        approx_distinct(F.col("admnum").cast("string")).alias("travellers"))
 
 
 def _checks(relation: DataFrame, state: DataFrame, airports: DataFrame,
