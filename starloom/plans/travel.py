@@ -99,7 +99,7 @@ def dim_airports(raw: DataFrame) -> DataFrame:
 def clean_arrivals(raw: DataFrame, port_codes: DataFrame) -> DataFrame:
     """Arrivals at listed ports, renamed, cast to integers and dated.
 
-    The port list is reference data of fixed size; the semi-join against its
+    The port list is lookup data of fixed size; the semi-join against its
     distinct codes lets adaptive execution broadcast it, and nothing is
     collected to the Spark driver.
     """

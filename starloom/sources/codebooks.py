@@ -1,6 +1,6 @@
 """Code lists and label files turned into lookup tables.
 
-The travel model reads three kinds of reference text:
+The travel model reads three kinds of code text:
 
 * a port code list, one ``'CODE'='LABEL'`` entry per line;
 * one-line field comments ``/* CODE - description */`` in the label file;
@@ -34,7 +34,7 @@ QUOTED_TEXT = r"'(?:[^']|'')*'"
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``(line_no, line)`` rows of a small reference text file, 1-based.
+    """``(line_no, line)`` rows of a small code or label text file, 1-based.
 
     Each file is read whole so line numbers are exact; use this for code
     lists and label files, not for bulk data.

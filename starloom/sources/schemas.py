@@ -105,7 +105,7 @@ def all_strings(*names: str) -> T.StructType:
     return T.StructType([T.StructField(n, T.StringType()) for n in names])
 
 
-# CSV reference files are read with every field as text.
+# CSV lookup files are read with every field as text.
 TEMPERATURE = all_strings("dt", "AverageTemperature", "AverageTemperatureUncertainty",
                           "City", "Country", "Latitude", "Longitude")
 DEMOGRAPHICS = all_strings("City", "State", "Median_Age", "Male_Population",

@@ -6,7 +6,7 @@ import math
 
 import duckdb
 
-from oracle import data_dir
+from sqlcheck import data_dir
 from starloom.jobs import listening, travel
 
 

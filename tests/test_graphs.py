@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import numpy as np
 
-from oracle import data_dir
+from sqlcheck import data_dir
 from starloom.jobs import graphs
 
 

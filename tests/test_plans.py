@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from oracle import data_dir
+from sqlcheck import data_dir
 from starloom.jobs import listening, music, travel
 
 
