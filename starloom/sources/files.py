@@ -39,8 +39,11 @@ def scan_json_typed(spark: SparkSession, path: str | Sequence[str], schema: T.St
 
 def scan_csv(spark: SparkSession, path: str | Sequence[str], delimiter: str = ",",
              schema: T.StructType | None = None, pattern: str | None = None) -> DataFrame:
-    """Header CSV with every column as text (or typed by ``schema``)."""
-    reader = (spark.read.option("header", True).option("sep", delimiter)
+    """Header CSV with every column as text (or typed by ``schema``).
+
+    Quotes inside quoted fields are doubled (RFC 4180); white space is kept.
+    """
+    reader = (spark.read.option("header", True).option("sep", delimiter).option("escape", '"')
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if schema is not None:
         reader = reader.schema(schema)

@@ -92,3 +92,17 @@ def test_arrival_partitions_pad(spark):
     df = spark.createDataFrame([(dt.date(2016, 4, 1),), (None,)], "arrival_date date")
     got = [tuple(r) for r in travel.arrival_partitions(df).collect()]
     assert got == [(dt.date(2016, 4, 1), "2016", "04", "01"), (None, None, None, None)]
+
+
+def test_data_dictionary_rows(spark):
+    from starloom.operators.quality import data_dictionary
+    table = spark.createDataFrame([(1, "F", None)], "cic_id bigint, gender string, visapost string")
+    descriptions = codebooks.parse_field_descriptions(_lines(spark, [
+        "/* GENDER - sex of the traveller */", "/* VISAPOST - post that issued the visa */",
+        "/* GENDER - a later duplicate */"]))
+    rows = {(r.column_name): r for r in
+            data_dictionary(spark, {"fact": table}, descriptions).collect()}
+    assert [rows[c].position for c in ("cic_id", "gender", "visapost")] == [1, 2, 3]
+    assert rows["cic_id"].data_type == "bigint" and rows["cic_id"].description is None
+    assert rows["gender"].description == "sex of the traveller"
+    assert rows["visapost"].description == "post that issued the visa"
