@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import quality
+from ..operators.sinks import read_back, write_overwrite
 from ..plans import music
+from ..session import scratch_path
 from ..sources.schemas import STAR_KEYS, STAR_REQUIRED
 from ..sources.tables import Tables
+from .loads import LAKE_FACT
 
 # Shared DuckDB building blocks: plays with decoded time and user, and the
 # warehouse fact's distinct candidates (inner match on title and artist).
@@ -264,10 +267,6 @@ def duplicate_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def songplays_partitioned(spark: SparkSession, tables_dir: str,
                           out_dir: str | None = None) -> DataFrame:
     """Lake fact written partitioned by year and month (overwriting), read back."""
-    from ..jobs.loads import LAKE_FACT
-    from ..operators.sinks import read_back, write_overwrite
-    from ..session import scratch_path
-
     t = Tables(spark, tables_dir)
     path = out_dir or scratch_path(spark, "songplays")
     write_overwrite(music.songplays(t.play_log, t.song_catalog, music.LAKE), path,

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from ..operators import quality
 from ..operators.joins import orphan_codes
+from ..operators.sketches import approx_distinct
 from ..operators.sinks import read_back, write_overwrite
 from ..plans import travel
 from ..session import scratch_path
@@ -445,7 +446,6 @@ def length_of_stay_by_country(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def approx_distinct_travellers_per_port(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct admission numbers per port (mergeable HLL sketch)."""
-    from ..plans.listening import approx_distinct
     return clean(Tables(spark, tables_dir)).groupBy("cod_port").agg(
         # The sketch hashes integers, text or bytes; a double's text is exact.
         approx_distinct(F.col("admnum").cast("string")).alias("travellers"))

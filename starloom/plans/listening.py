@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import epoch_millis, log_file_date, user_id_int, weekday_number
 from ..operators.dedupe import latest_per_key
 from ..operators.sequence import constant_runs
+from ..operators.sketches import approx_distinct
 from .music import PLAY_PAGE
 
 EVENT_KEY = ["sessionId", "itemInSession"]
@@ -159,17 +160,6 @@ def late_arrival_files(play_log: DataFrame) -> DataFrame:
 
 # --- approximate answers ----------------------------------------------------
 
-def approx_distinct(col: Column | str, lg_k: int = 14) -> Column:
-    """Estimated distinct count from a mergeable HLL sketch.
-
-    The sketch keeps an exact list of hashed values while a group is small and
-    turns into 2^lg_k registers (about 0.8% relative error at 14) only when
-    it grows, so small groups are counted exactly and large ones cheaply.
-    Partial sketches are built per map task and merged after the shuffle.
-    """
-    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
-
-
 def approx_listeners_per_artist(play_log: DataFrame) -> DataFrame:
     """Estimated distinct listeners per artist text."""
     plays = play_log.where(is_play() & (F.trim(F.col("userId")) != ""))
