@@ -87,16 +87,25 @@ LAKE_FACT = T.StructType(schemas.SONGPLAYS.fields + [T.StructField("year", T.Int
 
 
 def warehouse_star_load(spark: SparkSession, log_path: str, song_path: str,
-                        out_dir: str) -> tuple[DataFrame, StarTables]:
+                        out_dir: str, refuse_nulls: bool = False) -> tuple[DataFrame, StarTables]:
     """Staged warehouse load; a rerun on the same input leaves the same tables.
 
     The staging tables are written once and every star table is built from
-    them, so the raw files are parsed a single time.
+    them, so the raw files are parsed a single time.  With ``refuse_nulls``
+    the star is checked before anything is written to it, and the load stops
+    when a required (NOT NULL) column holds NULL.
     """
     paths = _star_paths(out_dir, ["staging_events", "staging_songs", *STAR])
     staged_events = stage_play_log(spark, log_path, paths["staging_events"])
     staged_songs = stage_song_catalog(spark, song_path, paths["staging_songs"])
     log = staged_log_as_raw(staged_events)
+    if refuse_nulls:
+        candidates = music.songplay_candidates(log, staged_songs, music.WAREHOUSE)
+        star = {"songplays": candidates, "users": music.dim_users(log),
+                "songs": music.dim_songs(staged_songs), "artists": music.dim_artists(staged_songs),
+                "time": music.dim_time(candidates)}
+        quality.refuse_nulls(quality.null_counts(
+            {name: (star[name], cols) for name, cols in schemas.STAR_REQUIRED.items()}))
     write_overwrite(music.songplays(log, staged_songs, music.WAREHOUSE), paths["songplays"])
     fact = read_back(spark, paths["songplays"], schemas.SONGPLAYS)
     write_overwrite(music.dim_users(log), paths["users"])

@@ -6,6 +6,8 @@ import datetime as dt
 import json
 import os
 
+import pytest
+
 import fixtures
 from starloom.jobs import loads as job_loads
 from starloom.operators.sinks import read_back
@@ -132,3 +134,17 @@ def test_stage_json_paths_and_positions(spark, workdir):
                    ("2018-11-01 20:57:10.900000", None, None)]
     df = spark.createDataFrame([(1, 2, 3)], "a int, b int, c int")
     assert files.project_positions(df, [2, 0], ["x", "y"]).columns == ["x", "y"]
+
+
+def test_warehouse_load_refuses_nulls(spark, workdir):
+    from starloom.operators.quality import NullValueError
+    rows = _rows()
+    rows[0]["gender"] = None  # a listener without a gender: users.gender is required
+    root = _landing(workdir, rows)
+    songs = os.path.join(workdir, "song_data")
+    fixtures.catalog(spark).write.json(songs)
+    with pytest.raises(NullValueError, match="users.gender"):
+        job_loads.warehouse_star_load(spark, root, songs, os.path.join(workdir, "w"),
+                                      refuse_nulls=True)
+    fact, star = job_loads.warehouse_star_load(spark, root, songs, os.path.join(workdir, "w2"))
+    assert fact.count() > 0
