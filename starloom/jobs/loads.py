@@ -111,7 +111,7 @@ def warehouse_star_load(spark: SparkSession, log_path: str, song_path: str,
     write_overwrite(music.dim_users(log), paths["users"])
     write_overwrite(music.dim_songs(staged_songs), paths["songs"])
     write_overwrite(music.dim_artists(staged_songs), paths["artists"])
-    write_overwrite(music.dim_time(fact), paths["time"])
+    write_overwrite(music.time_dimension(log, fact, music.WAREHOUSE), paths["time"])
     written = {n: read_back(spark, p) for n, p in paths.items()}
     report = quality.row_count_report(written)
     return fact, StarTables(paths, report)
@@ -142,9 +142,9 @@ def relational_star_load(spark: SparkSession, log_path: str, song_path: str, out
         "users": music.dim_users(log),
         "songs": music.dim_songs(songs),
         "artists": music.dim_artists(songs),
-        "time": music.dim_time(music.plays(log)),
         "songplays": music.songplays(log, songs, music.RELATIONAL),
     }
+    tables["time"] = music.time_dimension(log, tables["songplays"], music.RELATIONAL)
     for name, df in tables.items():
         append_rows(df, paths[name], specs[name])
     if jdbc_url:
@@ -169,9 +169,9 @@ def lake_star_build(spark: SparkSession, log_path: str, song_path: str,
     write_overwrite(music.dim_songs(songs), paths["songs"], ["year", "artist_id"])
     write_overwrite(music.dim_artists(songs), paths["artists"])
     write_overwrite(music.dim_users(log), paths["users"])
-    times = music.dim_time(music.plays(log))
-    write_overwrite(times, paths["time"], ["year", "month"])
-    write_overwrite(music.songplays(log, songs, music.LAKE), paths["songplays"], ["year", "month"])
+    fact = music.songplays(log, songs, music.LAKE)
+    write_overwrite(music.time_dimension(log, fact, music.LAKE), paths["time"], ["year", "month"])
+    write_overwrite(fact, paths["songplays"], ["year", "month"])
     return read_back(spark, paths["songplays"], LAKE_FACT), StarTables(paths)
 
 
@@ -233,7 +233,7 @@ def hourly_star_load(spark: SparkSession, log_path: str, song_path: str, out_dir
         write_overwrite(music.dim_users(log), paths["users"])
         write_overwrite(music.dim_songs(staged_songs), paths["songs"])
         write_overwrite(music.dim_artists(staged_songs), paths["artists"])
-        write_overwrite(music.dim_time(written_fact), paths["time"])
+        write_overwrite(music.time_dimension(log, written_fact, music.PIPELINE), paths["time"])
         star = {n: read_back(spark, paths[n]) for n in STAR}
         report = quality.require_not_empty(star)
         return written_fact, StarTables(paths, report)

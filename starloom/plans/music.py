@@ -84,6 +84,10 @@ class FactProfile:
                      64-bit) or 'md5' (hash of session and second).
     whole_seconds:   truncate start_time to the second.
     month_columns:   add year and month of start_time (partition columns).
+    time_source:     'fact' (the time dimension covers the fact's start
+                     times) or 'plays' (every play's start time).
+    weekday:         numbering of the time dimension's weekday (see
+                     ``functions.columns.weekday_number``).
     """
 
     join: str = "inner"
@@ -92,15 +96,25 @@ class FactProfile:
     ids: str = "dense0"
     whole_seconds: bool = False
     month_columns: bool = False
+    time_source: str = "fact"
+    weekday: str = "sunday0"
 
 
 WAREHOUSE = FactProfile(join="inner", distinct=True, ids="dense0")
-RELATIONAL = FactProfile(join="first_match", duration_scale=5, distinct=False, ids="serial1")
-LAKE = FactProfile(join="inner", distinct=False, ids="unique", month_columns=True)
+RELATIONAL = FactProfile(join="first_match", duration_scale=5, distinct=False, ids="serial1",
+                         time_source="plays")
+LAKE = FactProfile(join="inner", distinct=False, ids="unique", month_columns=True,
+                   time_source="plays")
 PIPELINE = FactProfile(join="left", duration_scale=0, distinct=False, ids="md5",
                        whole_seconds=True)
 
 
+def time_dimension(play_log: DataFrame, fact: DataFrame, profile: FactProfile) -> DataFrame:
+    """The time dimension of a loading style: from the fact or from every play."""
+    source = fact if profile.time_source == "fact" else plays(play_log, profile.whole_seconds)
+    return dim_time(source, profile.weekday)
+
+
 def _catalog_keys(catalog: DataFrame, scale: int | None) -> DataFrame:
     cols = [F.col("title").alias("_title"), F.col("artist_name").alias("_artist"),
             "song_id", "artist_id"]
