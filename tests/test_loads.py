@@ -148,3 +148,36 @@ def test_warehouse_load_refuses_nulls(spark, workdir):
                                       refuse_nulls=True)
     fact, star = job_loads.warehouse_star_load(spark, root, songs, os.path.join(workdir, "w2"))
     assert fact.count() > 0
+
+
+def _raw_inputs(workdir):
+    root = _landing(workdir, _rows())
+    songs = os.path.join(workdir, "song_data")
+    return root, songs
+
+
+def test_warehouse_rerun_leaves_same_tables(spark, workdir):
+    root, songs = _raw_inputs(workdir)
+    fixtures.catalog(spark).write.json(songs)
+    out = os.path.join(workdir, "warehouse")
+    first, star = job_loads.warehouse_star_load(spark, root, songs, out)
+    ids = sorted(r.songplay_id for r in first.collect())
+    assert ids == list(range(len(ids)))
+    before = {n: sorted(map(tuple, read_back(spark, p).collect()), key=repr)
+              for n, p in star.paths.items()}
+    job_loads.warehouse_star_load(spark, root, songs, out)
+    after = {n: sorted(map(tuple, read_back(spark, p).collect()), key=repr)
+             for n, p in star.paths.items()}
+    assert before == after
+
+
+def test_scheduled_load_appends_and_gates(spark, workdir):
+    root, songs = _raw_inputs(workdir)
+    fixtures.catalog(spark).write.json(songs)
+    out = os.path.join(workdir, "hourly")
+    fact, star = job_loads.hourly_star_load(spark, root, songs, out, wait_seconds=0.0)
+    once = fact.count()
+    fact, _ = job_loads.hourly_star_load(spark, root, songs, out, wait_seconds=0.0)
+    assert fact.count() == 2 * once
+    assert {r.table_name for r in star.report.collect()} == {
+        "songplays", "users", "songs", "artists", "time"}
