@@ -181,3 +181,13 @@ def test_scheduled_load_appends_and_gates(spark, workdir):
     assert fact.count() == 2 * once
     assert {r.table_name for r in star.report.collect()} == {
         "songplays", "users", "songs", "artists", "time"}
+
+
+def test_hourly_completion_without_emitted_hours(spark, workdir):
+    from starloom.streaming import monitors
+    root = _landing(workdir, _rows()[:1])
+    out, ckpt = os.path.join(workdir, "hourly"), os.path.join(workdir, "ckpt")
+    monitors.start_hourly_plays(spark, root, out, ckpt).awaitTermination()
+    rows = [tuple(r) for r in monitors.finish_hourly_plays(spark, root, out).collect()]
+    assert [(str(t), plays, listeners) for t, plays, listeners in rows] == [
+        ("2018-11-01 20:00:00", 1, 1)]
