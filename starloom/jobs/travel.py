@@ -451,7 +451,7 @@ def approx_distinct_travellers_per_port(spark: SparkSession, tables_dir: str) ->
         approx_distinct(F.col("admnum").cast("string")).alias("travellers"))
 
 
-def _checks(relation: DataFrame, state: DataFrame, airports: DataFrame,
+def _dimension_checks(relation: DataFrame, state: DataFrame, airports: DataFrame,
             temperature: DataFrame):
     return [("state", relation, "cod_state", state, "State_code"),
             ("airport", relation, "cod_port", airports, "local_code"),
@@ -464,7 +464,7 @@ def orphan_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = clean(t)
     parts = [orphan_codes(rel, fk, dim, pk).select(F.lit(name).alias("check_name"), "code",
                                                       "arrivals")
-             for name, rel, fk, dim, pk in _checks(c, state_dim(t),
+             for name, rel, fk, dim, pk in _dimension_checks(c, state_dim(t),
                                                    travel.dim_airports(t.airports),
                                                    temperature_dim(t))]
     out = parts[0]
@@ -479,7 +479,7 @@ def fact_reference_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     state, airports, temperature = state_dim(t), travel.dim_airports(t.airports), temperature_dim(t)
     before = travel.arrival_partitions(clean(t))
     after = travel.fact_arrivals(before, state, airports, temperature)
-    reports = [quality.check_references(_checks(rel, state, airports, temperature))
+    reports = [quality.check_references(_dimension_checks(rel, state, airports, temperature))
                .select(F.lit(stage).alias("stage"), "check_name", "orphans", "passed")
                for stage, rel in [("before", before), ("after", after)]]
     return reports[0].unionByName(reports[1])
