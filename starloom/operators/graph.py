@@ -1,10 +1,8 @@
 """Iterative graph computations expressed as DataFrame joins and aggregations.
 
-Both algorithms keep one small table per node (a label or a rank) and join
-it against the edge table each round; the edge table is cached, and the
-node table is checkpointed to shared storage every round, so the plan of a
-round never contains the rounds before it and a lost executor costs at
-most one round.
+What changes from round to round (the contracted edges, the ranks) is
+checkpointed to shared storage, so the plan of a round never contains all
+rounds before it and a lost executor costs little work.
 """
 
 from __future__ import annotations
@@ -15,34 +13,57 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_root
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``(node, component)`` where component is the smallest node of its component.
 
-    Undirected min-label propagation: every round each node takes the
-    smallest label among itself and its neighbours; it stops when no label
-    changes.  Node values must be comparable (e.g. text or numbers).
+    Alternating star contraction: one round points every larger neighbour of
+    a node at the smallest node it knows, then every smaller neighbour too.
+    Each component becomes a star around its smallest node after a number of
+    rounds logarithmic in its size, so the loop runs until nothing changes
+    and needs no cap.  NULL ends are ignored; an edge from a node to itself
+    yields that node as its own component.  Node values must be comparable.
     """
     checkpoint_root(edges.sparkSession)
-    both = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-            .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
-            .where(F.col("a").isNotNull() & F.col("b").isNotNull())
-            .distinct().persist())
-    labels = both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node"))
-    for round_no in range(1, max_rounds + 1):
-        offered = (both.join(labels, both["b"] == labels["node"])
-                   .select(F.col("a").alias("node"), F.col("label").alias("offer")))
-        best = offered.groupBy("node").agg(F.min("offer").alias("offer"))
-        updated = (labels.join(best, "node", "left")
-                   .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.col("offer") < F.col("label")).alias("_changed")))
-        updated = updated.checkpoint(eager=True)
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.select("node", "label")
-        if changed == 0:
+    pairs = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
+             .where("a is not null and b is not null"))
+    loops = pairs.where("a = b").select("a", "b").distinct()
+    stars = (pairs.where("a <> b")
+             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+             .distinct().checkpoint(eager=True))
+    mark = _fingerprint(stars)
+    while mark[0]:
+        stars = _small_star(_large_star(stars)).checkpoint(eager=True)
+        before, mark = mark, _fingerprint(stars)
+        if mark == before:
             break
-    both.unpersist()
-    return labels.withColumnRenamed("label", "component")
+    members = (stars.select(F.col("a").alias("node"), F.col("b").alias("component"))
+               .unionByName(stars.select(F.col("b").alias("node"), F.col("b").alias("component")))
+               .unionByName(loops.select(F.col("a").alias("node"), F.col("a").alias("component"))))
+    return members.groupBy("node").agg(F.min("component").alias("component"))
+
+
+def _fingerprint(stars: DataFrame) -> tuple:
+    """Row count and order-free hash total; equal totals mean an unchanged edge set."""
+    row = stars.agg(F.count(F.lit(1)),
+                    F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")),
+                    F.bit_xor(F.xxhash64("b", "a"))).first()
+    return tuple(row)
+
+
+def _large_star(stars: DataFrame) -> DataFrame:
+    """Links every larger neighbour of a node to the smallest node around it."""
+    both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    lowest = both.groupBy("a").agg(F.min("b").alias("low"))
+    return (both.join(lowest, "a").where("b > a")
+            .select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct())
+
+
+def _small_star(stars: DataFrame) -> DataFrame:
+    """Links a node and its smaller neighbours to the smallest of them."""
+    lowest = stars.groupBy("a").agg(F.min("b").alias("low"))
+    moved = stars.join(lowest, "a").where("b <> low").select(F.col("b").alias("a"),
+                                                              F.col("low").alias("b"))
+    return moved.unionByName(lowest.select("a", F.col("low").alias("b"))).distinct()
 
 
 def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,

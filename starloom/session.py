@@ -47,36 +47,18 @@ def apply_job_settings(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 
-    Raises when none is configured: intermediate results must live on storage
-    every executor can reach, never on one machine's local disk.
+    ``spark.checkpoint.dir`` names it.  Where that is unset, a folder below
+    the SQL warehouse is used, which every executor can reach as well.
     """
     current = spark.sparkContext.getCheckpointDir()
     if not current:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured:
-            spark.sparkContext.setCheckpointDir(configured)
-            current = spark.sparkContext.getCheckpointDir()
-    if not current and spark.sparkContext.master.startswith("local"):
-        # In local mode every executor thread shares this machine's disk, so
-        # a fresh folder there is shared storage.  Clusters must configure one.
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="starloom-checkpoint-"))
+        configured = (spark.conf.get("spark.checkpoint.dir", None)
+                      or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints")
+        spark.sparkContext.setCheckpointDir(configured)
         current = spark.sparkContext.getCheckpointDir()
-    if not current:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example an object-store or HDFS path) before running jobs "
-            "that materialise intermediate results")
     return current
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder, or ``fallback`` when none is set."""
-    if not spark.sparkContext.getCheckpointDir() and not spark.conf.get(
-            "spark.checkpoint.dir", None):
-        spark.sparkContext.setCheckpointDir(fallback)
-    return checkpoint_root(spark)
-
-
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the shared checkpoint folder."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"

@@ -79,3 +79,10 @@ def test_artist_components_match_union_find(spark):
                                                    got.artists_in_component,
                                                    got.listeners_in_component)}
     assert mine == want
+
+
+def test_components_of_a_long_path_are_complete(spark):
+    nodes = [(i * 7919) % 300 for i in range(300)]
+    edges = list(zip(nodes, nodes[1:])) + [(500, 500), (600, None)]
+    found = connected_components(spark.createDataFrame(edges, "src long, dst long")).collect()
+    assert {(r["node"], r["component"]) for r in found} == {(i, 0) for i in range(300)} | {(500, 500)}
