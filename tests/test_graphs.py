@@ -7,6 +7,7 @@ import numpy as np
 
 from sqlcheck import data_dir
 from starloom.jobs import graphs
+from starloom.operators.graph import connected_components
 
 
 def _plays(tables: str):
