@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from ..sources.tables import load_table
 from .decontaminate import benchmark_hits
 from .languages import fit_profiles, identify_languages
+from .embeddings import embedding_links
+from .main_text import extract_main_text
 from .mixing import plan_mix, ranked_weights
+from .personal_data import KINDS, sanitise
 from .simhash import simhash_groups
 from .token_files import token_table
 
@@ -62,3 +65,34 @@ def tokenizer_definition(folder: str | None = None) -> str:
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Position, length and checksum of every document in the token files."""
     return token_table(load_table(spark, tables_dir, "documents"), tokenizer_definition())
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and positions of personal data in every document."""
+    docs = load_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = sanitise(docs, keep=["doc_id"])
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    def count(kind):
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    base = F.filter("found", lambda s: s["kind"] != "term")
+    return found.select(
+        "doc_id", *map(count, KINDS),
+        F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = load_table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages, keep=["page_id", "url"]).select(
+        "page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def embedding_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vectors of the same label with a cosine of 0.93 or more, and their groups."""
+    return embedding_links(load_table(spark, tables_dir, "embeddings"), least_cosine=0.93)

@@ -35,7 +35,7 @@ class PieceEncoder:
     Once ``most`` pieces are known, further ones are encoded each time.
     """
 
-    def __init__(self, tokenizer_json: str, most: int = 1_000_000):
+    def __init__(self, tokenizer_json: str, most: int = 250_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -63,7 +63,7 @@ def piece_encoder(tokenizer_json: str) -> PieceEncoder:
 
 
 def write_token_shards(docs: DataFrame, tokenizer_json: str, path: str, end_id: int = 0,
-                       shard_tokens: int = 2_000_000) -> None:
+                       shard_tokens: int = 1_000_000) -> None:
     """Writes the token IDs of all ``docs`` (``doc_id``, ``text``) to a new folder ``path``.
 
     ``tokenizer_json`` is the definition of a byte-level BPE tokenizer.  A NULL
