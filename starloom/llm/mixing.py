@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_root, ship_package
 
 WORDS = r"[^\x20\x09-\x0D]+"
-LANDING = 10  # shortest open rows of a block that wait for the landing
+LANDING = 10  # rows of a block that wait for the landing
 
 
 def word_count(text: str = "text"):
@@ -93,13 +93,12 @@ def land(chance: np.ndarray, size: np.ndarray) -> np.ndarray:
 
 def _settle(last: bool):
     def settle(rows: pd.DataFrame) -> pd.DataFrame:
-        # Long documents fly first; the shortest stay for the landing, where they
-        # make up for small differences.  Empty ones make up for nothing.
-        words = rows["words"].to_numpy()
-        rows = rows.iloc[np.lexsort((rows["mark"], -np.where(words > 0, words, 1 << 62)))].copy()
+        rows = rows.sort_values(["words", "mark"])
         chance, words = rows["chance"].to_numpy().copy(), rows["words"].to_numpy(float)
         open_ = np.flatnonzero((chance > 0) & (chance < 1))
-        first = open_[:-LANDING]
+        # A few rows of all lengths wait: together they can make up for any difference.
+        wait = np.linspace(0, max(len(open_) - 1, 0), LANDING).round().astype(int)
+        first = np.delete(open_, wait) if len(open_) > LANDING else open_[:0]
         seed = int(np.bitwise_xor.reduce(rows["mark"].to_numpy()) & 0x7FFFFFFF)
         chance[first] = flight(chance[first], words[first], seed)
         if last:

@@ -120,7 +120,8 @@ def revealing_terms(docs: DataFrame, threshold: float = 0.8, least: int = 3, rea
     """``(entity, term, disclosure)`` for terms that give an entity of ``docs`` away.
 
     Estimated over all documents: ``disclosure`` is PMI(term, entity) over the
-    information content of the entity, 1 if the term occurs with it only.
+    information content of the entity, 1 if the term occurs with it only.  An
+    entity in every document has no information content and no such terms.
     Terms have three letters or more and stand within ``reach`` characters of
     the entity in ``least`` documents or more with different surroundings, so
     copies of one document prove nothing.
@@ -142,7 +143,7 @@ def revealing_terms(docs: DataFrame, threshold: float = 0.8, least: int = 3, rea
                .groupBy("term").agg(F.sum("n").alias("n_term")))
     n = F.lit(float(max(total, 1)))
     disclosure = (F.log(F.col("n_both") * n / (F.col("n_entity") * F.col("n_term")))
-                  / F.log((n + 1) / F.col("n_entity")))
+                  / F.nullif(F.log(n / F.col("n_entity")), F.lit(0.0)))
     return (together.join(counted, "term").join(holders, "entity")
             .select("entity", "term", F.least(F.lit(1.0), disclosure).alias("disclosure"))
             .where(F.col("disclosure") >= threshold))
