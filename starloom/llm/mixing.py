@@ -109,7 +109,7 @@ def _settle(last: bool):
     return settle
 
 
-def balanced_copies(units: DataFrame, block_rows: int = 50_000) -> DataFrame:
+def balanced_copies(units: DataFrame, block_rows: int = 10_000) -> DataFrame:
     """``units`` with ``copies``: how often each is taken.
 
     ``units`` has ``group_no`` (not NULL), ``words``, ``mark`` (a hash that
@@ -127,7 +127,8 @@ def balanced_copies(units: DataFrame, block_rows: int = 50_000) -> DataFrame:
             F.ceil(F.count(F.lit(1)) / F.lit(float(block_rows))).alias("_blocks")).checkpoint()
         last = (sizes.agg(F.max("_blocks")).first()[0] or 1) == 1
         cut = (flying.join(sizes, "group_no")
-               .withColumn("_block", F.pmod("mark", "_blocks")).drop("_blocks"))
+               .withColumn("_block", F.pmod("mark", "_blocks")).drop("_blocks")
+               .repartition("group_no", "_block"))  # else a large source stays in one task
         flown = (cut.groupBy("group_no", "_block").applyInPandas(_settle(last), cut.schema)
                  .drop("_block").checkpoint(eager=True))
         open_ = (F.col("chance") > 0) & (F.col("chance") < 1)
