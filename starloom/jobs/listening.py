@@ -45,8 +45,7 @@ SELECT TRY_CAST(userId AS INTEGER) AS user_id, sessionId AS session_id,
        count(DISTINCT itemInSession) AS events,
        count(*) FILTER (WHERE page = 'NextSong') AS plays,
        sum(length) FILTER (WHERE page = 'NextSong') AS listened_seconds,
-       count(DISTINCT (song, artist)) FILTER (
-         WHERE page = 'NextSong' AND song IS NOT NULL AND artist IS NOT NULL) AS distinct_songs
+       count(DISTINCT (song, artist)) FILTER (WHERE page = 'NextSong') AS distinct_songs
 FROM ({unique_events_sql("trim(userId) <> ''", listening.SESSION_COLUMNS)})
 GROUP BY 1, 2"""
 
@@ -260,18 +259,20 @@ def listeners_by_song(spark: SparkSession, tables_dir: str,
 def song_at_session_item(spark: SparkSession, tables_dir: str,
                          session_id: int = SESSION_ITEM[0], item: int = SESSION_ITEM[1]) -> DataFrame:
     """Artist, song and length at one position of one session."""
-    return keyed.song_at_session_item(plays_by_session(spark, tables_dir), session_id, item)
+    return keyed.song_at_session_item(
+        keyed.plays_by_session(Tables(spark, tables_dir).play_log), session_id, item)
 
 
 def session_playlist(spark: SparkSession, tables_dir: str, user_id: int = USER_SESSION[0],
                      session_id: int = USER_SESSION[1]) -> DataFrame:
     """A listener's session as an ordered playlist."""
-    return keyed.session_playlist(plays_by_user_session(spark, tables_dir), user_id, session_id)
+    return keyed.session_playlist(
+        keyed.plays_by_user_session(Tables(spark, tables_dir).play_log), user_id, session_id)
 
 
 def song_listeners(spark: SparkSession, tables_dir: str, title: str | None = None) -> DataFrame:
     """Listeners of one title; by default the title with the most listeners."""
-    by_song = listeners_by_song(spark, tables_dir)
+    by_song = keyed.listeners_by_song(Tables(spark, tables_dir).play_log)
     wanted = title if title is not None else keyed.most_listened_title(by_song)
     return keyed.song_listeners(by_song, wanted)
 

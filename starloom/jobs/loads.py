@@ -18,6 +18,7 @@ under ``out_dir`` and returns the main table read back from storage:
 from __future__ import annotations
 
 import time
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from typing import TypeVar
@@ -124,7 +125,7 @@ def relational_star_load(spark: SparkSession, log_path: str, song_path: str, out
     """Row-store style load: every play once, first-match song lookup, serial IDs.
 
     Catalog tables are created when absent and loaded by appending, as the
-    row-store load does; with ``jdbc_url`` the five tables are also
+    row-store load does; serial IDs go on from the largest one there.  With ``jdbc_url`` the five tables are also
     published to a relational database.
     """
     apply_job_settings(spark)
@@ -144,6 +145,10 @@ def relational_star_load(spark: SparkSession, log_path: str, song_path: str, out
         "artists": music.dim_artists(songs),
         "songplays": music.songplays(log, songs, music.RELATIONAL),
     }
+    spark.catalog.refreshTable(f"{database}.songplays")
+    last = spark.table(f"{database}.songplays").agg(F.max("songplay_id")).first()[0]
+    tables["songplays"] = tables["songplays"].withColumn(
+        "songplay_id", (F.col("songplay_id") + F.lit(last or 0)).cast(schemas.SONGPLAYS["songplay_id"].dataType))
     tables["time"] = music.time_dimension(log, tables["songplays"], music.RELATIONAL)
     for name, df in tables.items():
         append_rows(df, paths[name], specs[name])
@@ -219,8 +224,10 @@ def hourly_star_load(spark: SparkSession, log_path: str, song_path: str, out_dir
     Tables are created when absent; staging is cleared and reloaded; the
     fact is appended (a second run over the same files appends again, as
     a scheduled append does); dimensions are replaced; the load fails
-    naming the first empty star table.
+    naming the first empty star table.  Each run has a part of the fact to
+    itself, which a retry replaces, so a failed attempt leaves no rows twice.
     """
+    run_id = uuid.uuid4().hex
     paths = _star_paths(out_dir, ["staging_events", "staging_songs", *STAR])
 
     def load() -> tuple[DataFrame, StarTables]:
@@ -228,8 +235,8 @@ def hourly_star_load(spark: SparkSession, log_path: str, song_path: str, out_dir
         staged_songs = stage_song_catalog(spark, song_path, paths["staging_songs"])
         log = staged_log_as_raw(staged_events)
         fact = music.songplays(log, staged_songs, music.PIPELINE)
-        append_rows(fact, paths["songplays"])
-        written_fact = read_back(spark, paths["songplays"])
+        write_overwrite(fact, f"{paths['songplays']}/load_id={run_id}")
+        written_fact = read_back(spark, paths["songplays"]).drop("load_id")
         write_overwrite(music.dim_users(log), paths["users"])
         write_overwrite(music.dim_songs(staged_songs), paths["songs"])
         write_overwrite(music.dim_artists(staged_songs), paths["artists"])

@@ -8,6 +8,7 @@ DuckDB SQL over the raw tables for the test-suite.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -366,12 +367,21 @@ def clean_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean(Tables(spark, tables_dir))
 
 
-def arrival_partitions(spark: SparkSession, tables_dir: str,
-                       out_dir: str | None = None) -> DataFrame:
-    """Cleaned arrivals written partitioned by arrival day, read back."""
+def arrival_partitions(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                       day: dt.date | None = None) -> DataFrame:
+    """Cleaned arrivals written partitioned by arrival day, read back.
+
+    With ``day``, only that day's partition is replaced.
+    """
     t = Tables(spark, tables_dir)
     path = out_dir or scratch_path(spark, "arrival_partitions")
-    write_overwrite(travel.arrival_partitions(clean(t)), path, travel.PARTITION_COLUMNS)
+    rows = travel.arrival_partitions(clean(t))
+    if day is None:
+        write_overwrite(rows, path, travel.PARTITION_COLUMNS)
+    else:
+        parts = zip(travel.PARTITION_COLUMNS, day.isoformat().split("-"))
+        write_overwrite(rows.where(F.col("arrival_date") == F.lit(day)).drop(*travel.PARTITION_COLUMNS),
+                        "/".join([path.rstrip("/"), *(f"{c}={v}" for c, v in parts)]))
     return read_back(spark, path, PARTITIONED_ARRIVALS)
 
 

@@ -7,6 +7,8 @@ rounds before it and a lost executor costs little work.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,8 +69,7 @@ def _small_star(stars: DataFrame) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
-             tolerance: float = 1e-9, max_rounds: int = 300,
-             check_every: int = 5) -> DataFrame:
+             tolerance: float = 1e-9, check_every: int = 5) -> DataFrame:
     """Stationary ranks of the damped random walk over weighted edges.
 
     ``edges`` has ``src``, ``dst``, ``weight``; ``nodes`` has ``node`` (the
@@ -88,7 +89,7 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
     n = node_ids.count()
     ranks = node_ids.withColumn("rank", F.lit(1.0 / n))
     base = (1.0 - damping) / n
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         flow = (walk.join(ranks, walk["src"] == ranks["node"])
                 .groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("_in")))
         # Mass that followed an edge; what dangling nodes hold is spread evenly

@@ -112,8 +112,8 @@ class VersionedTable:
         path = jvm.org.apache.hadoop.fs.Path(self.root)
         return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
-    def versions(self) -> list[int]:
-        """Committed version numbers, oldest first."""
+    def versions(self, committed: bool = True) -> list[int]:
+        """Version numbers, oldest first; interrupted ones only if ``committed`` is off."""
         fs, jvm = self._fs()
         root = jvm.org.apache.hadoop.fs.Path(self.root)
         if not fs.exists(root):
@@ -121,8 +121,8 @@ class VersionedTable:
         found = []
         for status in fs.listStatus(root):
             name = status.getPath().getName()
-            if name.startswith("v=") and fs.exists(
-                    jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            if name.startswith("v=") and (not committed or fs.exists(
+                    jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))):
                 found.append(int(name[2:]))
         return sorted(found)
 
@@ -138,10 +138,10 @@ class VersionedTable:
         """Writes ``df`` as the next version and returns its path.
 
         The new version is fully written before it becomes visible, so the
-        input may read the previous version of this same table.
+        input may read the previous version of this same table.  Numbers of
+        interrupted loads are not used again.
         """
-        committed = self.versions()
-        nxt = (committed[-1] + 1) if committed else 1
+        nxt = max(self.versions(committed=False), default=0) + 1
         path = f"{self.root}/v={nxt}"
         df.write.mode("errorifexists").parquet(path)
         return path

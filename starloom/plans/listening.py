@@ -84,8 +84,7 @@ def session_summary(play_log: DataFrame) -> DataFrame:
         F.count_distinct("itemInSession").alias("events"),
         F.count_if(play).alias("plays"),
         F.sum(F.when(play, F.col("length"))).alias("listened_seconds"),
-        F.count_distinct(F.when(play, F.col("song")), F.when(play, F.col("artist")))
-        .alias("distinct_songs"))
+        F.count_distinct(F.when(play, F.struct("song", "artist"))).alias("distinct_songs"))
 
 
 def user_level_history(play_log: DataFrame) -> DataFrame:

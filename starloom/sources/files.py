@@ -219,35 +219,3 @@ def stage_json_paths(spark: SparkSession, path: str | Sequence[str], schema: T.S
 def project_positions(df: DataFrame, positions: Sequence[int], names: Sequence[str]) -> DataFrame:
     """Keeps the columns at ``positions`` (0-based) under new ``names``."""
     return df.select(*[F.col(f"`{df.columns[p]}`").alias(n) for p, n in zip(positions, names)])
-
-
-def recent_day_folders(spark: SparkSession, root: str, days: int,
-                       pattern: str = "year=*/month=*/day=*") -> list[str]:
-    """Day folders of a landing zone dated within ``days`` of the newest one.
-
-    Only folder names are listed (file-system metadata); no file is opened.
-    """
-    jvm = spark.sparkContext._jvm
-    glob = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{pattern}")
-    fs = glob.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = []
-    for status in fs.globStatus(glob) or []:
-        path = status.getPath()
-        parts = dict(p.split("=", 1) for p in str(path).split("/") if "=" in p)
-        try:
-            day = dt.date(int(parts["year"]), int(parts["month"]), int(parts["day"]))
-        except (KeyError, ValueError):
-            continue
-        found.append((day, str(path)))
-    if not found:
-        return []
-    newest = max(d for d, _ in found)
-    return [p for d, p in found if (newest - d).days <= days]
-
-
-def read_recent_play_log(spark: SparkSession, root: str, days: int) -> DataFrame:
-    """Log rows of the day folders dated within ``days`` of the newest folder."""
-    folders = recent_day_folders(spark, root, days)
-    if not folders:
-        return read_play_log(spark, root)
-    return with_source_file(spark.read.schema(PLAY_LOG_FILES).json(folders))

@@ -134,7 +134,8 @@ def backfill_play_day(spark: SparkSession, log_root: str, catalog: DataFrame, fa
     log = files.scan_date_prefix(spark, log_root, day)
     rows = fact_rows(log, song_lookup(catalog)).drop("day").withColumn(
         "log_date", F.lit(day).cast("date"))
-    replace_partitions(rows, fact_path, ["log_date"])
+    # Written straight to the day's folder, so a day without plays is emptied too.
+    write_overwrite(rows.drop("log_date"), f"{fact_path.rstrip('/')}/log_date={day}")
     written = read_back(spark, fact_path, BACKFILL_FACT)
     return written.where(F.col("log_date") == F.lit(day).cast("date")).select(
         "log_date", "start_time", "user_id", "level", "song_id", "artist_id", "session_id",

@@ -191,3 +191,47 @@ def test_hourly_completion_without_emitted_hours(spark, workdir):
     rows = [tuple(r) for r in monitors.finish_hourly_plays(spark, root, out).collect()]
     assert [(str(t), plays, listeners) for t, plays, listeners in rows] == [
         ("2018-11-01 20:00:00", 1, 1)]
+
+
+def test_backfill_empties_a_day_whose_files_hold_no_plays_any_more(spark, workdir):
+    root, fact = _landing(workdir, _rows()), os.path.join(workdir, "fact")
+    catalog, day = fixtures.catalog(spark), dt.date(2018, 11, 4)
+    assert loads.backfill_play_day(spark, root, catalog, fact, day).count() == 2
+    quiet = [{**r, "page": "Home"} for r in _rows()]
+    later = _landing(os.path.join(workdir, "later"), quiet)
+    assert loads.backfill_play_day(spark, later, catalog, fact, day).count() == 0
+
+
+def test_a_retried_load_appends_once(spark, workdir, monkeypatch):
+    root, songs = _raw_inputs(workdir)
+    fixtures.catalog(spark).write.json(songs)
+    clean, _ = job_loads.hourly_star_load(spark, root, songs, f"{workdir}/clean", wait_seconds=0.0)
+    users, failures = job_loads.music.dim_users, iter([OSError("made up for the test")])
+
+    def fails_once(log):
+        for failure in failures:
+            raise failure
+        return users(log)
+
+    monkeypatch.setattr(job_loads.music, "dim_users", fails_once)
+    retried, _ = job_loads.hourly_star_load(spark, root, songs, f"{workdir}/retried", wait_seconds=0.0)
+    assert retried.count() == clean.count() > 0
+
+
+def test_a_second_relational_load_continues_the_serial_ids(spark, workdir):
+    root, songs = _raw_inputs(workdir)
+    fixtures.catalog(spark).write.json(songs)
+    for _ in range(2):
+        fact, _ = job_loads.relational_star_load(spark, root, songs, f"{workdir}/rows", database="serial_ids")
+    ids = sorted(r.songplay_id for r in fact.collect())
+    assert ids == list(range(1, len(ids) + 1)) and len(ids) > 1
+
+
+def test_a_table_can_be_loaded_after_an_interrupted_load(spark, workdir):
+    from starloom.operators.sinks import VersionedTable
+    table = VersionedTable(spark, f"{workdir}/versions")
+    table.commit(spark.range(1))
+    os.makedirs(f"{workdir}/versions/v=2")  # what a stopped load leaves
+    assert table.read().count() == 1
+    table.commit(spark.range(3))
+    assert table.read().count() == 3

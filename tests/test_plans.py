@@ -38,3 +38,13 @@ def test_arrivals_scan_is_pruned(spark):
     scan = [line for line in plan.splitlines() if "arrivals.parquet" in line][0]
     for dropped in ("occup", "entdepa", "insnum", "dtadfile"):
         assert dropped not in scan
+
+
+def test_songs_without_artist_or_title_count_as_songs(spark):
+    from starloom.plans.listening import session_summary
+    rows = [(i, song, artist) for i, (song, artist) in enumerate(
+        [("a", "x"), ("a", "x"), ("a", None), (None, "x"), (None, None)])]
+    log = spark.createDataFrame(rows, "itemInSession int, song string, artist string").selectExpr(
+        "*", "'7' as userId", "1 as sessionId", "1541000000000 + itemInSession as ts",
+        "'NextSong' as page", "1.0D as length", "'free' as level", "'f' as log_file")
+    assert session_summary(log).first().distinct_songs == 4
