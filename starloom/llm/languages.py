@@ -8,7 +8,6 @@ penalty on the likelihood decides how many languages the document has.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,7 +21,6 @@ from .texts import with_text_columns
 
 BUCKETS = 1 << 16
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 # ASCII other than letters separates words and counts as a space.
 _WORDS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
 
@@ -99,7 +97,7 @@ def mixture(text: str, profiles: LanguageProfiles, penalty: float = 4.0
     of the number of n-grams.  (Overlapping n-grams repeat the same evidence,
     so the penalty is a multiple of the usual half logarithm.)
     """
-    if not profiles.names or not _LETTER.search(text):
+    if not profiles.names or not any(map(str.isalpha, text)):
         return []
     seen = np.bincount(ngram_buckets(text), minlength=BUCKETS)
     at = np.flatnonzero(seen)

@@ -22,8 +22,9 @@ from .repair import Grammar, compress, expand
 
 # White space as the tokenizers' split patterns know it (Unicode White_Space).
 _SPACE = "\t-\r \x85\xa0  -     　"
-#: A run of white space with what follows it; no token of a byte-level BPE spans two.
-_PIECES = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+#: White space with what follows it, cut after ASCII letters that punctuation or a digit
+#: follows; no token of a byte-level BPE spans two pieces.
+_PIECES = re.compile(f"[{_SPACE}]*+[A-Za-z]++(?=[!-@\\[-`{{-~])|[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 SHARD = ("part int, shard int, doc_ids array<{id}>, n_tokens array<int>, symbols binary, "
          "rule_left binary, rule_right binary, rule_lengths binary")
 
@@ -31,14 +32,20 @@ SHARD = ("part int, shard int, doc_ids array<{id}>, n_tokens array<int>, symbols
 class PieceEncoder:
     """Encodes texts piece by piece and remembers the IDs of pieces.
 
-    For byte-level BPE the IDs of a text are those of its pieces in a row.
-    Once ``most`` pieces are known, further ones are encoded each time.
+    For byte-level BPE the IDs of a text are those of its pieces in a row, and
+    every ID stands for a fixed number of bytes.  New pieces are thus encoded
+    as one text, whose IDs are cut where the bytes of a piece end.  Once
+    ``most`` pieces are known, further ones are encoded each time.
     """
 
-    def __init__(self, tokenizer_json: str, most: int = 250_000):
+    def __init__(self, tokenizer_json: str, most: int = 500_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        vocabulary = self.tokenizer.get_vocab()
+        self.widths = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
+        for token, code in vocabulary.items():
+            self.widths[code] = len(token)  # the vocabulary spells a byte as one character
         self.known: dict[str, bytes] = {}
         self.most = most
 
@@ -47,14 +54,28 @@ class PieceEncoder:
         cut = [_PIECES.findall(t) for t in texts]
         known = self.known
         new = list({p for pieces in cut for p in pieces if p not in known})
-        for piece, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[piece] = np.array(coded.ids, "<u4").tobytes()
+        self._learn(new)
         out = [np.frombuffer(b"".join(map(known.__getitem__, pieces)), "<u4") for pieces in cut]
         if len(known) > self.most:
             for piece in new:
                 del known[piece]
         return out
 
+    def _learn(self, pieces: list[str]) -> None:
+        # White space in front keeps a piece apart from the one before it.
+        apart, alone = [], []
+        for piece in pieces:
+            (apart if piece[0] in _SPACE and piece[-1] not in _SPACE else alone).append(piece)
+        joined, *single = self.tokenizer.encode_batch_fast(["".join(apart), *alone],
+                                                           add_special_tokens=False)
+        ids = np.array(joined.ids, "<u4")
+        ends = np.cumsum([len(p.encode()) for p in apart], dtype=np.int64)
+        cuts = (4 * np.searchsorted(np.cumsum(self.widths[ids]), ends) + 4).tolist()
+        raw = ids.tobytes()
+        self.known.update(zip(apart, (raw[a:b] for a, b in zip([0, *cuts], cuts))))
+        for piece, coded in zip(alone, single):
+            self.known[piece] = np.array(coded.ids, "<u4").tobytes()
+
 
 @lru_cache(maxsize=1)
 def piece_encoder(tokenizer_json: str) -> PieceEncoder:
