@@ -61,6 +61,30 @@ SELECT user_id, level, make_timestamp(min(ts) * 1000) AS valid_from,
        make_timestamp(max(ts) * 1000) AS valid_to, count(*) AS events
 FROM g GROUP BY user_id, run, level"""
 
+LISTENER_RETENTION_SQL = """
+WITH w AS (SELECT DISTINCT userId AS u,
+                  CAST(date_trunc('week', make_timestamp(ts * 1000)) AS DATE) AS week
+           FROM play_log WHERE trim(userId) <> ''),
+c AS (SELECT u, min(week) AS cohort_week FROM w GROUP BY u),
+s AS (SELECT cohort_week, count(*) AS cohort_size FROM c GROUP BY 1),
+g AS (SELECT cohort_week, cohort_size, CAST(unnest(range(
+             CAST(((SELECT max(week) FROM w) - cohort_week) // 7 AS INTEGER) + 1)) AS INTEGER)
+             AS weeks_later FROM s),
+a AS (SELECT cohort_week, CAST((week - cohort_week) // 7 AS INTEGER) AS weeks_later,
+             count(*) AS n FROM c JOIN w USING (u) GROUP BY 1, 2)
+SELECT cohort_week, weeks_later, cohort_size, coalesce(n, 0) AS active_users,
+       coalesce(n, 0) / cohort_size AS retention
+FROM g LEFT JOIN a USING (cohort_week, weeks_later)"""
+
+RESOLVE_PLAYED_SONGS_SQL = """
+WITH p AS (SELECT song, artist, length, count(*) AS plays FROM play_log
+           WHERE page = 'NextSong' GROUP BY ALL)
+SELECT DISTINCT ON (song, artist, length) song, artist, length, plays, song_id, artist_id,
+       title = song AND artist_name = artist AS exact_text
+FROM p LEFT JOIN song_catalog ON lower(trim(title, ' ')) = lower(trim(song, ' '))
+                             AND lower(trim(artist_name, ' ')) = lower(trim(artist, ' '))
+ORDER BY song, artist, length, round(abs(duration - length), 5), song_id"""
+
 TOP_SONGS_BY_LOCATION_SQL = f"""
 WITH e AS ({unique_events_sql("page = 'NextSong' AND location IS NOT NULL",
                               listening.LOCATION_COLUMNS)}),
@@ -295,3 +319,14 @@ def upsert_session_plays(spark: SparkSession, tables_dir: str, out_dir: str | No
         current = table.read(keyed.SESSION_TABLE)
         table.commit(keyed.upsert_session_plays(current, later))
     return table.read(keyed.SESSION_TABLE)
+
+
+def listener_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly retention of listeners by the week they first appeared in."""
+    return listening.listener_retention(Tables(spark, tables_dir).play_log)
+
+
+def resolve_played_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalogue song behind each played title, also where the spelling differs."""
+    t = Tables(spark, tables_dir)
+    return listening.resolve_played_songs(t.play_log, t.song_catalog)

@@ -227,6 +227,22 @@ ap AS ({AIRPORTS_SQL}), t AS ({DIM_TEMPERATURE_SQL})
                                ("airport", "cod_port", "ap", "local_code"),
                                ("temperature", "cod_port", "t", "cod_port")])
 
+ADMISSION_OVERSTAYS_SQL = f"""
+WITH a AS (SELECT cod_country_cit, departure_date, CAST(CASE WHEN regexp_full_match(dtaddto, '[0-9]{{8}}')
+                  THEN try_strptime(dtaddto, '%m%d%Y') END AS DATE) AS until
+           FROM ({CLEAN_ARRIVALS_SQL}))
+SELECT cod_country_cit, count(*) AS admitted,
+       count(*) FILTER (WHERE departure_date > until) AS overstays,
+       count(*) FILTER (WHERE departure_date IS NULL) AS no_departure,
+       CAST(max(departure_date - until) FILTER (WHERE departure_date > until) AS INTEGER)
+           AS max_days_over
+FROM a WHERE until IS NOT NULL GROUP BY 1"""
+
+ARRIVALS_BY_AIRPORT_SQL = f"""
+SELECT ident, name, type, municipality, elevation_ft, cod_port, arrivals
+FROM ({AIRPORTS_SQL}) JOIN (SELECT cod_port, count(*) AS arrivals FROM ({FACT_ARRIVALS_SQL})
+                            GROUP BY 1) ON local_code = cod_port"""
+
 _DECODE_JOIN = """
 LEFT JOIN (SELECT code, arg_max(label, ordinal) AS label FROM v WHERE format = '{fmt}'
            GROUP BY code) {alias} ON {alias}.code = {expr}"""
@@ -508,3 +524,14 @@ def data_dictionary(spark: SparkSession, tables_dir: str, out_dir: str | None =
     star = write_travel_star(t, out_dir or scratch_path(spark, "travel_star"))
     descriptions = codebooks.parse_field_descriptions(t.label_file_lines)
     return quality.data_dictionary(spark, star.tables(spark), descriptions)
+
+
+def admission_overstays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Travellers who stayed longer than admitted, per country of citizenship."""
+    return travel.admission_overstays(clean(Tables(spark, tables_dir)))
+
+
+def arrivals_by_airport(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrivals of the fact beside the airports that carry the port's code."""
+    t = Tables(spark, tables_dir)
+    return travel.arrivals_by_airport(unwritten_fact(t), travel.dim_airports(t.airports))

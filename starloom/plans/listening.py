@@ -157,6 +157,55 @@ def late_arrival_files(play_log: DataFrame) -> DataFrame:
         F.max("_late_days").cast("int").alias("max_days_late"))
 
 
+def listener_retention(play_log: DataFrame) -> DataFrame:
+    """Per week in which listeners first appeared and each week since: how many are active.
+
+    Weeks start on Monday (UTC).  Every listener is reduced to the set of own
+    active weeks before anything is joined.
+    """
+    week = F.date_trunc("week", epoch_millis("ts")).cast("date")
+    per_user = (play_log.where(listener().isNotNull()).groupBy("userId")
+                .agg(F.min(week).alias("cohort_week"), F.collect_set(week).alias("_weeks")))
+    active = (per_user.select("cohort_week", F.explode("_weeks").alias("_week"))
+              .groupBy("cohort_week", "_week").agg(F.count(F.lit(1)).alias("active_users")))
+    cohorts = active.where(F.col("cohort_week") == F.col("_week")).select(
+        "cohort_week", F.col("active_users").alias("cohort_size"))
+    last = active.agg(F.max("_week")).scalar()
+    grid = cohorts.withColumn("_week", F.explode(F.sequence(
+        "cohort_week", last, F.expr("interval 7 days"))))
+    counted = grid.join(active, ["cohort_week", "_week"], "left").fillna(0, ["active_users"])
+    return counted.select(
+        "cohort_week", (F.date_diff("_week", "cohort_week") / 7).cast("int").alias("weeks_later"),
+        "cohort_size", "active_users",
+        (F.col("active_users") / F.col("cohort_size")).alias("retention"))
+
+
+def resolve_played_songs(play_log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The catalogue song behind each played (song, artist, length).
+
+    Title and artist match regardless of case and outer spaces.  Of several
+    records the one with the nearest duration counts, then the lowest
+    ``song_id``.  Plays are counted before the join, so a popular song meets
+    the catalogue once.
+    """
+    def plain(column: str) -> Column:
+        return F.lower(F.trim(F.col(column)))
+
+    played = (play_log.where(is_play()).groupBy("song", "artist", "length")
+              .agg(F.count(F.lit(1)).alias("plays")))
+    records = catalog.select("song_id", "artist_id", "title", "artist_name", "duration",
+                             plain("title").alias("_title"), plain("artist_name").alias("_name"))
+    off = F.coalesce(F.round(F.abs(F.col("duration") - F.col("length")), 5), F.lit(0.0))
+    exact = (F.col("title") == F.col("song")) & (F.col("artist_name") == F.col("artist"))
+    fit = F.when(F.col("song_id").isNotNull(),
+                 F.struct(off.alias("off"), "song_id", "artist_id", exact.alias("exact_text")))
+    return (played.join(records, (plain("song") == F.col("_title"))
+                        & (plain("artist") == F.col("_name")), "left")
+            .groupBy("song", "artist", "length", "plays").agg(F.min(fit).alias("_fit"))
+            .select("song", "artist", "length", "plays", "_fit.song_id", "_fit.artist_id",
+                    "_fit.exact_text"))
+
+
 # --- approximate answers ----------------------------------------------------
 
 def approx_listeners_per_artist(play_log: DataFrame) -> DataFrame:

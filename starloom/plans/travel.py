@@ -165,6 +165,33 @@ def fact_arrivals(partitioned: DataFrame, states: DataFrame, airports: DataFrame
     ])
 
 
+def admission_overstays(arrivals: DataFrame) -> DataFrame:
+    """Travellers who left after their last day of admission, per country of citizenship.
+
+    ``dtaddto`` names that day as mmddyyyy; arrivals without a real date there
+    are left out.
+    """
+    until = F.when(F.col("dtaddto").rlike(r"\A[0-9]{8}\z"),
+                   F.try_to_timestamp("dtaddto", F.lit("MMddyyyy"))).cast("date")
+    over = F.col("departure_date") > F.col("_until")
+    return (arrivals.select("cod_country_cit", "departure_date", until.alias("_until"))
+            .where(F.col("_until").isNotNull()).groupBy("cod_country_cit").agg(
+        F.count(F.lit(1)).alias("admitted"),
+        F.count_if(over).alias("overstays"),
+        F.count_if(F.col("departure_date").isNull()).alias("no_departure"),
+        F.max(F.when(over, F.date_diff("departure_date", "_until"))).alias("max_days_over")))
+
+
+def arrivals_by_airport(fact: DataFrame, airports: DataFrame) -> DataFrame:
+    """Arrivals beside every airport that carries the port's code.
+
+    Airports that share a code each show all of its arrivals.
+    """
+    per_port = fact.groupBy("cod_port").agg(F.count(F.lit(1)).alias("arrivals"))
+    return airports.join(per_port, F.col("local_code") == F.col("cod_port")).select(
+        "ident", "name", "type", "municipality", "elevation_ft", "cod_port", "arrivals")
+
+
 def decode_labels(arrivals: DataFrame, formats: DataFrame, visa_labels: dict[int, str],
                   other_state: str = "99") -> DataFrame:
     """Adds country, port, mode, state and visa labels to arrivals.

@@ -59,6 +59,10 @@ CASES = [
     (listening.song_listeners, listening.SONG_LISTENERS_SQL),
     (listening.dim_users_latest, listening.DIM_USERS_LATEST_SQL),
     (listening.upsert_session_plays, listening.UPSERT_SESSION_PLAYS_SQL),
+    (listening.listener_retention, listening.LISTENER_RETENTION_SQL),
+    (listening.resolve_played_songs, listening.RESOLVE_PLAYED_SONGS_SQL),
+    (travel.admission_overstays, travel.ADMISSION_OVERSTAYS_SQL),
+    (travel.arrivals_by_airport, travel.ARRIVALS_BY_AIRPORT_SQL),
 ]
 
 
