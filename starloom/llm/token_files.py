@@ -38,7 +38,7 @@ class PieceEncoder:
     ``most`` pieces are known, further ones are encoded each time.
     """
 
-    def __init__(self, tokenizer_json: str, most: int = 500_000):
+    def __init__(self, tokenizer_json: str, most: int = 800_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -53,7 +53,7 @@ class PieceEncoder:
         """32-bit IDs of each text."""
         cut = [_PIECES.findall(t) for t in texts]
         known = self.known
-        new = list({p for pieces in cut for p in pieces if p not in known})
+        new = list(set().union(*cut).difference(known))
         self._learn(new)
         out = [np.frombuffer(b"".join(map(known.__getitem__, pieces)), "<u4") for pieces in cut]
         if len(known) > self.most:
