@@ -17,12 +17,16 @@ under ``out_dir`` and returns the main table read back from storage:
 
 from __future__ import annotations
 
+import threading
 import time
 import uuid
-from collections.abc import Callable
+import warnings
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import TypeVar
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -184,24 +188,65 @@ class RunLockedError(RuntimeError):
     """Another run of the same job holds the lock."""
 
 
-def run_exclusive(spark: SparkSession, lock_path: str, job: Callable[[], R],
-                  attempts: int = 3, wait_seconds: float = 300.0,
-                  stale_after_seconds: float = 6 * 3600.0) -> R:
-    """Runs ``job`` while holding a lock file, retrying failed attempts.
+@contextmanager
+def run_lock(spark: SparkSession, lock_path: str, stale_after_seconds: float) -> Iterator[None]:
+    """Holds a lock file on the shared file system until the block ends.
 
-    The lock is created atomically on the shared file system, so a second
-    run started meanwhile fails at once instead of loading the same data
-    twice.  The lock is removed when the run ends; a lock left behind by a
-    run that died is taken over once it is older than ``stale_after_seconds``.
+    The file names its owner, who renews it all the while and removes no other
+    owner's.  A lock that nobody has renewed for ``stale_after_seconds`` was
+    left by a run that died, and is taken over.
     """
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(lock_path)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(lock_path)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    owner, ended = uuid.uuid4().hex, threading.Event()
+
+    def sign() -> None:
+        file = fs.create(path, True)
+        file.writeUTF(owner)
+        file.close()
+
+    def owned() -> bool:
+        if not fs.exists(path):
+            return False
+        file = fs.open(path)
+        try:
+            return file.readUTF() == owner
+        finally:
+            file.close()
+
+    def renew() -> None:
+        while not ended.wait(stale_after_seconds / 4):
+            try:
+                if owned():
+                    sign()
+            except Py4JError as error:  # the next turn may reach the storage again
+                warnings.warn(f"{lock_path} was not renewed: {error}")
+
     if not fs.createNewFile(path):
         age = time.time() - fs.getFileStatus(path).getModificationTime() / 1000.0
         if age < stale_after_seconds or not fs.delete(path, False) or not fs.createNewFile(path):
             raise RunLockedError(f"another run holds {lock_path}")
+    sign()
+    renewal = threading.Thread(target=renew, daemon=True)
+    renewal.start()
     try:
+        yield
+    finally:
+        ended.set()
+        renewal.join()
+        if owned():
+            fs.delete(path, False)
+
+
+def run_exclusive(spark: SparkSession, lock_path: str, job: Callable[[], R],
+                  attempts: int = 3, wait_seconds: float = 300.0,
+                  stale_after_seconds: float = 6 * 3600.0) -> R:
+    """Runs ``job`` while holding a lock file, retrying failed attempts.
+
+    A second run started meanwhile fails at once instead of loading the same
+    data twice.
+    """
+    with run_lock(spark, lock_path, stale_after_seconds):
         for attempt in range(1, attempts + 1):
             try:
                 return job()
@@ -212,8 +257,6 @@ def run_exclusive(spark: SparkSession, lock_path: str, job: Callable[[], R],
                     raise
                 time.sleep(wait_seconds)
         raise AssertionError("unreachable")
-    finally:
-        fs.delete(path, False)
 
 
 def hourly_star_load(spark: SparkSession, log_path: str, song_path: str, out_dir: str,

@@ -74,8 +74,12 @@ def read_song_catalog(spark: SparkSession, path: str | Sequence[str]) -> DataFra
     return scan_json_typed(spark, path, SONG_CATALOG)
 
 
+#: Where the files of a day lie, unless a caller says otherwise.
+DAY_FOLDERS = "{root}/year={y:04d}/month={m:02d}/day={d:02d}"
+
+
 def day_folders(root: str, start: dt.date, end: dt.date | None = None,
-                template: str = "{root}/year={y:04d}/month={m:02d}/day={d:02d}") -> list[str]:
+                template: str = DAY_FOLDERS) -> list[str]:
     """Folder paths of each day from ``start`` to ``end`` (inclusive)."""
     end = end or start
     days = (end - start).days + 1
@@ -85,7 +89,7 @@ def day_folders(root: str, start: dt.date, end: dt.date | None = None,
 
 def scan_date_prefix(spark: SparkSession, root: str, start: dt.date | None = None,
                      end: dt.date | None = None, schema: T.StructType = PLAY_LOG_FILES,
-                     template: str = "{root}/year={y:04d}/month={m:02d}/day={d:02d}"
+                     template: str = DAY_FOLDERS
                      ) -> DataFrame:
     """Reads only the day folders of a date range, or everything under ``root``.
 

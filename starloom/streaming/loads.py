@@ -123,15 +123,16 @@ BACKFILL_FACT = T.StructType([
 
 
 def backfill_play_day(spark: SparkSession, log_root: str, catalog: DataFrame, fact_path: str,
-                      day: dt.date) -> DataFrame:
+                      day: dt.date, folders: str = files.DAY_FOLDERS) -> DataFrame:
     """Reloads the plays stored in ``day``'s log files; other days stay as they are.
 
     Only that day's folder is read, and only that day's partition is
     replaced.  Late rows of earlier days that sit in the day's files belong
-    to the day.  Running it twice leaves the same partition.
+    to the day.  Running it twice leaves the same partition.  ``folders`` says
+    where a day's files lie, as in ``{root}/{y:04d}/{m:02d}/{d:02d}``.
     """
     apply_job_settings(spark)
-    log = files.scan_date_prefix(spark, log_root, day)
+    log = files.scan_date_prefix(spark, log_root, day, template=folders)
     rows = fact_rows(log, song_lookup(catalog)).drop("day").withColumn(
         "log_date", F.lit(day).cast("date"))
     # Written straight to the day's folder, so a day without plays is emptied too.

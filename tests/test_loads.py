@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import time
 
 import pytest
 
@@ -235,3 +236,28 @@ def test_a_table_can_be_loaded_after_an_interrupted_load(spark, workdir):
     assert table.read().count() == 1
     table.commit(spark.range(3))
     assert table.read().count() == 3
+
+
+def test_a_long_run_keeps_its_lock(spark, workdir):
+    lock = f"{workdir}/_running"
+
+    def second_run():
+        return job_loads.run_exclusive(spark, lock, lambda: "ran", stale_after_seconds=2.0)
+
+    def long_run():
+        time.sleep(4)
+        with pytest.raises(job_loads.RunLockedError):
+            second_run()
+        return "done"
+
+    assert job_loads.run_exclusive(spark, lock, long_run, attempts=1, stale_after_seconds=2.0) == "done"
+    assert not os.path.exists(lock) and second_run() == "ran"
+
+
+def test_backfill_reads_other_folder_layouts(spark, workdir):
+    root, fact = _landing(workdir, _rows()), os.path.join(workdir, "fact")
+    os.makedirs(f"{workdir}/plain/2018/11")
+    os.symlink(f"{root}/year=2018/month=11/day=04", f"{workdir}/plain/2018/11/04")
+    day = loads.backfill_play_day(spark, f"{workdir}/plain", fixtures.catalog(spark), fact, dt.date(2018, 11, 4),
+                                  "{root}/{y:04d}/{m:02d}/{d:02d}")
+    assert day.count() == 2
