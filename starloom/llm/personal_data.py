@@ -12,11 +12,13 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root, scratch_path, ship_package
+from .simhash import fingerprint, near_prints
 from .texts import with_text_columns
 
 KINDS = ("email", "ip", "card", "phone")
@@ -27,6 +29,7 @@ _CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _TERM = re.compile(r"[^\W\d_]{3,}")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
+_COPY_SLOTS = 1 << 24
 
 
 def _luhn(digits: str) -> bool:
@@ -79,39 +82,74 @@ def _mentions(reach: int):
             rows = []
             for doc, text in zip(batch.column(0), batch.column(1)):
                 text = text.as_py()
-                for a, kind, b in find_personal_data(text):
+                spans = find_personal_data(text)
+                look = int(np.uint64(fingerprint(text, 4)).view(np.int64)) if spans else 0
+                for a, kind, b in spans:
                     terms = sorted(set(_near(text, a, b, reach)))
-                    rows.append((doc.as_py(), _entity(text[a:b], kind), terms))
+                    rows.append((doc.as_py(), look, _entity(text[a:b], kind), terms))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[i] for r in rows], t) for i, t in enumerate(
-                    (pa.int64(), pa.string(), pa.list_(pa.string())))], ["mark", "entity", "terms"])
+                    (pa.int64(), pa.int64(), pa.string(), pa.list_(pa.string())))],
+                ["mark", "print", "entity", "terms"])
     return run
 
 
-def _count_terms(terms: frozenset[int], slots: int):
+_COUNTS = "mark bigint, terms array<string>, n array<bigint>"
+
+
+def _count_terms(terms: frozenset[int], slots: int, copied):
+    """Texts per term, one row for a batch, under the ``mark`` of its first text.
+
+    A text that may have copies has a row of its own, the same for each copy.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import xxhash
 
+        met, bits = set(), copied.value
         for batch in batches:
             counts: dict[str, int] = {}
-            for text in batch.column(0):
-                for t in set(_TERM.findall(text.as_py().lower())):
+            first, rows = None, []
+            for mark, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                if mark in met:
+                    continue
+                slot = mark % _COPY_SLOTS
+                found = set(_TERM.findall(text.as_py().lower()))
+                if bits[slot >> 3] >> (slot & 7) & 1:
+                    met.add(mark)
+                    own = [t for t in found if xxhash.xxh32_intdigest(t.encode()) % slots in terms]
+                    rows.append((mark, own, [1] * len(own)))
+                    continue
+                first = mark if first is None else first
+                for t in found:
                     if t in counts:
                         counts[t] += 1
                     elif xxhash.xxh32_intdigest(t.encode()) % slots in terms:
                         counts[t] = 1
+            if first is not None:
+                rows.append((first, list(counts), list(counts.values())))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())],
-                ["term", "n"])
+                [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(
+                    (pa.int64(), pa.list_(pa.string()), pa.list_(pa.int64())))], ["mark", "terms", "n"])
     return run
 
 
+def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        flat = pa.table({"term": batch.column(0).flatten(), "n": batch.column(1).flatten()})
+        total = flat.group_by("term").aggregate([("n", "sum")])
+        yield pa.RecordBatch.from_arrays([total["term"].combine_chunks(), total["n_sum"].combine_chunks()],
+                                         ["term", "n"])
+
+
 def _find_mentions(docs: DataFrame, reach: int) -> DataFrame:
-    """``(mark, entity, terms)``: each match with its text's hash and the terms around it."""
+    """``(mark, print, entity, terms)``: each match with the terms around it.
+
+    ``mark`` is the hash of its text, ``print`` the text's SimHash fingerprint.
+    """
     checkpoint_root(docs.sparkSession)
     ship_package(docs.sparkSession)
     return (docs.where("text is not null").select(F.xxhash64("text").alias("mark"), "text")
-            .mapInArrow(_mentions(reach), "mark bigint, entity string, terms array<string>")
+            .mapInArrow(_mentions(reach), "mark bigint, print bigint, entity string, terms array<string>")
             .checkpoint(eager=True))
 
 
@@ -119,27 +157,40 @@ def revealing_terms(docs: DataFrame, threshold: float = 0.8, least: int = 3, rea
                     mentions: DataFrame | None = None) -> DataFrame:
     """``(entity, term, disclosure)`` for terms that give an entity of ``docs`` away.
 
-    Estimated over all documents: ``disclosure`` is PMI(term, entity) over the
+    Estimated over all distinct texts: ``disclosure`` is PMI(term, entity) over the
     information content of the entity, 1 if the term occurs with it only.  An
-    entity in every document has no information content and no such terms.
-    Terms have three letters or more and stand within ``reach`` characters of
-    the entity in ``least`` documents or more with different surroundings, so
-    copies of one document prove nothing.
+    entity in every text has no information content and no such terms.  Terms
+    have three letters or more and stand within ``reach`` characters of the
+    entity in ``least`` texts or more that are no near copies of each other, so
+    copies of one document prove nothing, while one signature below different
+    letters does.
     """
-    texts = docs.select("text").where("text is not null")
-    total = texts.count()
+    texts = docs.where("text is not null").select(F.xxhash64("text").alias("mark"), "text")
+    marks = texts.groupBy("mark").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+    total = marks.count()
+    # One bit per slot tells where texts have copies; others are counted without comparing them.
+    copied = np.zeros(_COPY_SLOTS, bool)
+    copied[np.asarray(marks.where("n > 1").select(F.pmod("mark", F.lit(_COPY_SLOTS)).cast("int").alias("slot"))
+                      .distinct().toArrow()["slot"])] = True
+    copied = docs.sparkSession.sparkContext.broadcast(np.packbits(copied, bitorder="little").tobytes())
     found = _find_mentions(docs, reach) if mentions is None else mentions
-    # One vote for each distinct surrounding of an entity.
-    scenes = found.groupBy("entity", "terms").agg(F.min("mark").alias("mark"))
     holders = found.groupBy("entity").agg(F.count_distinct("mark").alias("n_entity"))
-    together = (scenes.select("entity", "mark", F.explode("terms").alias("term"))
-                .groupBy("entity", "term").agg(F.count_distinct("mark").alias("n_both"))
-                .where(F.col("n_both") >= least).checkpoint(eager=True))
+    near = near_prints(found.select("print").distinct(), max_distance=4)
+    together = (found.select("entity", "mark", "print", F.explode("terms").alias("term")).distinct()
+                .groupBy("entity", "term", "print").agg(F.count(F.lit(1)).alias("n"))
+                .join(near, F.col("print") == F.col("node"), "left")
+                .groupBy("entity", "term")
+                .agg(F.sum("n").alias("n_both"),
+                     F.count_distinct(F.coalesce("component", "print")).alias("n_different"))
+                .where(F.col("n_different") >= least).drop("n_different").checkpoint(eager=True))
     # A table of 65,536 slots tells which terms need counting at all.
     slots = 1 << 16
     wanted = (together.select("term").distinct()
               .mapInArrow(_slots(slots), "slot int").distinct().toPandas()["slot"])
-    counted = (texts.mapInArrow(_count_terms(frozenset(wanted.tolist()), slots), "term string, n bigint")
+    count = _count_terms(frozenset(wanted.tolist()), slots, copied)
+    counted = (texts.mapInArrow(count, _COUNTS)
+               .groupBy("mark").agg(F.first("terms").alias("terms"), F.first("n").alias("n"))
+               .select("terms", "n").mapInArrow(_add_counts, "term string, n bigint")
                .groupBy("term").agg(F.sum("n").alias("n_term")))
     n = F.lit(float(max(total, 1)))
     disclosure = (F.log(F.col("n_both") * n / (F.col("n_entity") * F.col("n_term")))

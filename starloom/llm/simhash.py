@@ -102,6 +102,19 @@ def _links(max_distance: int):
     return links
 
 
+def near_prints(prints: DataFrame, max_distance: int, block_rows: int = 1000) -> DataFrame:
+    """``(node, component)`` of the fingerprints that have others near them.
+
+    ``prints`` has each fingerprint once, as ``print``; those that differ in at
+    most ``max_distance`` bits are linked.
+    """
+    cells = prints.select("print").mapInArrow(_cells(max_distance), "cell bigint, print bigint")
+    edges = (spread_groups(cells, "cell", ["print"], block_rows)
+             .select("cell", "print", "lo", "hi")
+             .mapInArrow(_links(max_distance), "src bigint, dst bigint"))
+    return connected_components(edges)
+
+
 def simhash_groups(docs: DataFrame, words: int = 5, max_distance: int = 3,
                    block_rows: int = 1000) -> DataFrame:
     """``(doc_id, fingerprint, component_id)`` for every row of ``docs``.
@@ -127,11 +140,7 @@ def simhash_groups(docs: DataFrame, words: int = 5, max_distance: int = 3,
     marked = (docs.select("doc_id", "text")
               .mapInArrow(prints, f"doc_id {id_type}, print bigint").checkpoint(eager=True))
     distinct = marked.groupBy("print").agg(F.min("doc_id").alias("first_id"))
-    cells = distinct.select("print").mapInArrow(_cells(max_distance), "cell bigint, print bigint")
-    edges = (spread_groups(cells, "cell", ["print"], block_rows)
-             .select("cell", "print", "lo", "hi")
-             .mapInArrow(_links(max_distance), "src bigint, dst bigint"))
-    groups = connected_components(edges)
+    groups = near_prints(distinct, max_distance, block_rows)
     named = (distinct.join(groups, F.col("print") == F.col("node"), "left")
              .select("print", "first_id", F.coalesce("component", "print").alias("component")))
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))

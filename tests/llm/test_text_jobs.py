@@ -14,7 +14,7 @@ from starloom.llm.decontaminate import benchmark_hits, remove_benchmark_passages
 from starloom.llm.languages import fit_profiles, identify_languages, keep_identified, mixture
 from starloom.llm.licences import scan_licences, usual_notices
 from starloom.llm.main_text import extract_main_text, main_text
-from starloom.llm.personal_data import find_personal_data, sanitise
+from starloom.llm.personal_data import find_personal_data, revealing_terms, sanitise
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -106,6 +106,21 @@ def test_terms_that_reveal_an_entity_go_with_it(spark):
     assert sanitise(docs_of(spark, [])).collect() == []
 
 
+def test_copies_neither_hide_nor_prove_a_revealing_term(spark):
+    # Made-up addresses and names.
+    others = [f"plain {invented('xx', 9, i)} {invented('yy', 9, i)}" for i in range(200)]
+    once = [f"{invented('xx', 20, i)} Zanzibaria ceo@firm.example" for i in (300, 301, 302)]
+    sign = f"{invented('yy', 20, 1)} Quillon boss@firm.example {invented('yy', 20, 2)}"
+    signed = [f"{invented('xx', 60, i)} {sign}" for i in range(400, 406)]
+    long = invented("xx", 3000, 7)
+    near = [f"{long} Verrault desk@firm.example {i}" for i in range(5)]
+    texts = [*others, *once, *once[:1] * 50, *signed, *near]
+    found = {(r.entity, r.term): r.disclosure for r in revealing_terms(docs_of(spark, texts)).collect()}
+    assert found["email:ceo@firm.example", "zanzibaria"] == pytest.approx(1)
+    assert found["email:boss@firm.example", "quillon"] == pytest.approx(1)
+    assert not any(entity == "email:desk@firm.example" for entity, _ in found)
+
+
 # --- main text
 
 PAGE = """<html><head><title>No</title></head><body><header>Top</header><div class="cookie-notice">We use
