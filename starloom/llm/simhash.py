@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ..operators.graph import connected_components
 from ..session import checkpoint_root, ship_package
@@ -115,6 +116,21 @@ def near_prints(prints: DataFrame, max_distance: int, block_rows: int = 1000) ->
     return connected_components(edges)
 
 
+def _with_prints(docs: DataFrame, words: int) -> DataFrame:
+    """``docs`` with ``print``, the fingerprint, in place of the last column, the text."""
+    checkpoint_root(docs.sparkSession)
+    ship_package(docs.sparkSession)
+    schema = StructType([*docs.schema.fields[:-1], StructField("print", LongType())])
+
+    def prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = [fingerprint(t.as_py(), words) for t in batch.columns[-1]]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:-1], pa.array(np.array(values, np.uint64).view(np.int64))], schema.names)
+
+    return docs.mapInArrow(prints, schema).checkpoint(eager=True)
+
+
 def simhash_groups(docs: DataFrame, words: int = 5, max_distance: int = 3,
                    block_rows: int = 1000) -> DataFrame:
     """``(doc_id, fingerprint, component_id)`` for every row of ``docs``.
@@ -125,20 +141,7 @@ def simhash_groups(docs: DataFrame, words: int = 5, max_distance: int = 3,
     one included (NULL only if every document reached has a NULL id).  Texts
     without words share fingerprint 0.  Repeated rows stay.
     """
-    spark = docs.sparkSession
-    checkpoint_root(spark)
-    ship_package(spark)
-
-    def prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = [fingerprint(t.as_py(), words) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.array(values, np.uint64).view(np.int64))],
-                ["doc_id", "print"])
-
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    marked = (docs.select("doc_id", "text")
-              .mapInArrow(prints, f"doc_id {id_type}, print bigint").checkpoint(eager=True))
+    marked = _with_prints(docs.select("doc_id", "text"), words)
     distinct = marked.groupBy("print").agg(F.min("doc_id").alias("first_id"))
     groups = near_prints(distinct, max_distance, block_rows)
     named = (distinct.join(groups, F.col("print") == F.col("node"), "left")
@@ -152,11 +155,17 @@ def simhash_groups(docs: DataFrame, words: int = 5, max_distance: int = 3,
 def drop_near_copies(docs: DataFrame, words: int = 5, max_distance: int = 3) -> DataFrame:
     """One document of each SimHash group: the one with the smallest ``doc_id``.
 
-    Repeated rows of that document count as copies too; one of them stays.
+    Of different texts with that ``doc_id`` the smallest hash decides, and a
+    NULL ``doc_id`` comes last.  Groups keep their document whatever ids other
+    groups have.  Repeated rows of it count as copies too; one of them stays.
     Columns stay as they are.
     """
-    groups = simhash_groups(docs, words, max_distance)
-    keep = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        F.col("doc_id").alias("_kept")).distinct()
-    kept = docs.join(keep, F.col("doc_id").eqNullSafe(F.col("_kept"))).drop("_kept")
-    return kept.dropDuplicates(["doc_id"])
+    mark = F.xxhash64("text")
+    marked = _with_prints(docs.select("doc_id", mark.alias("mark"), "text"), words)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "mark")
+    distinct = marked.groupBy("print").agg(F.min(order).alias("first"))
+    keep = (distinct.join(near_prints(distinct, max_distance), F.col("print") == F.col("node"), "left")
+            .groupBy(F.coalesce("component", "print")).agg(F.min("first").alias("first"))
+            .select(F.col("first.doc_id").alias("_kept"), F.col("first.mark").alias("_mark")))
+    kept = docs.join(keep, F.col("doc_id").eqNullSafe(F.col("_kept")) & (mark == F.col("_mark")))
+    return kept.dropDuplicates(["_kept", "_mark"]).drop("_kept", "_mark")

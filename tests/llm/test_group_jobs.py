@@ -53,6 +53,14 @@ def test_embedding_links_equal_all_pairs(spark):
     assert embedding_links(frame.limit(0)).collect() == []
 
 
+def test_each_group_keeps_a_document_whatever_its_id(spark):
+    texts = [" ".join(f"{w}{i}" for w in "abcdefgh") for i in range(4)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[3])]
+    kept = drop_near_copies(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(r.text for r in kept) == texts
+    assert {r.text: r.doc_id for r in kept} == dict(zip(texts, [None, None, 7, 7]))
+
+
 def test_simhash_groups_equal_all_pairs(spark):
     rng = np.random.default_rng(2)
     texts = [" ".join(rng.choice(list("abcdefgh"), 40)) for _ in range(40)]
