@@ -43,7 +43,9 @@ def learn_code(sample: np.ndarray, least_cosine: float, bits_per_table: int, rec
 
     The number of tables follows from the chance that two vectors at the
     threshold agree on all bits of a table, for vectors close to the centre,
-    where that is least likely.
+    where that is least likely.  That chance holds for each table only if its
+    bits are new, so once the learnt code is used up, further random rotations
+    give the bits.
     """
     n, size = sample.shape
     centre = sample.mean(0) if n else np.zeros(size)
@@ -60,10 +62,11 @@ def learn_code(sample: np.ndarray, least_cosine: float, bits_per_table: int, rec
     width = min(bits_per_table, size)
     agree = (1 - angle / math.pi) ** width
     count = math.ceil(math.log(1 - recall) / math.log(1 - agree)) if agree < 1 else 1
-    # Table after table takes the next bits; each pass over the code shuffles them anew.
-    order = np.concatenate([rng.permutation(size) for _ in range(-(-count * width // size) + 1)])
-    tables = np.stack([order[i * width:(i + 1) * width] for i in range(count)])
-    return BinaryCode(centre, axes @ turn, tables)
+    # Table after table takes the next bits, none of them twice.
+    codes = -(-count * width // size)
+    turns = [turn, *(np.linalg.qr(rng.standard_normal((size, size)))[0] for _ in range(codes - 1))]
+    order = np.concatenate([i * size + rng.permutation(size) for i in range(codes)])
+    return BinaryCode(centre, axes @ np.hstack(turns), order[:count * width].reshape(count, width))
 
 
 def _unit(column: pa.Array, size: int) -> np.ndarray:

@@ -8,7 +8,7 @@ import zlib
 import numpy as np
 import pytest
 
-from starloom.llm.embeddings import embedding_links
+from starloom.llm.embeddings import embedding_links, learn_code
 from starloom.llm.mixing import flight, mix, plan_mix, ranked_weights
 from starloom.llm.repair import compress, expand
 from starloom.llm.simhash import drop_near_copies, fingerprint, simhash_groups
@@ -53,6 +53,21 @@ def test_embedding_links_equal_all_pairs(spark):
     assert embedding_links(frame.limit(0)).collect() == []
 
 
+@pytest.mark.parametrize("bits", [8, 14, 18])
+def test_near_vectors_meet_however_long_the_keys(bits):
+    rng = np.random.default_rng(2)
+
+    def unit(x):
+        return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+    code = learn_code(unit(rng.standard_normal((5000, 64))), 0.93, bits)
+    one = unit(rng.standard_normal((5000, 64)))
+    side = rng.standard_normal(one.shape)
+    side = unit(side - (side * one).sum(1, keepdims=True) * one)
+    other = 0.93 * one + np.sqrt(1 - 0.93 ** 2) * side
+    assert (code.keys(one) == code.keys(other)).any(1).mean() > 0.997
+
+
 def test_each_group_keeps_a_document_whatever_its_id(spark):
     texts = [" ".join(f"{w}{i}" for w in "abcdefgh") for i in range(4)]
     rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[3])]
