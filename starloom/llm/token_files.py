@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 from ..session import scratch_path, ship_package
 from .repair import Grammar, compress, expand
 
-# White space as the tokenizers' split patterns know it (Unicode White_Space).
-_SPACE = "\t-\r \x85\xa0  -     　"
+# White space as the tokenizers' split patterns know it (Unicode White_Space), as a class of
+# a regular expression.
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_BLANK = re.compile(f"[{_SPACE}]")
 #: White space with what follows it, cut after ASCII letters that punctuation or a digit
 #: follows; no token of a byte-level BPE spans two pieces.
 _PIECES = re.compile(f"[{_SPACE}]*+[A-Za-z]++(?=[!-@\\[-`{{-~])|[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
@@ -35,7 +37,9 @@ class PieceEncoder:
     For byte-level BPE the IDs of a text are those of its pieces in a row, and
     every ID stands for a fixed number of bytes.  New pieces are thus encoded
     as one text, whose IDs are cut where the bytes of a piece end.  Once
-    ``most`` pieces are known, further ones are encoded each time.
+    ``most`` pieces are known, further ones are encoded each time.  A text
+    that spells one of the tokenizer's added tokens is encoded as a whole, as
+    such a token may span pieces.
     """
 
     def __init__(self, tokenizer_json: str, most: int = 800_000):
@@ -46,16 +50,21 @@ class PieceEncoder:
         self.widths = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
         for token, code in vocabulary.items():
             self.widths[code] = len(token)  # the vocabulary spells a byte as one character
+        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(added) or r"(?!)")
         self.known: dict[str, bytes] = {}
         self.most = most
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """32-bit IDs of each text."""
-        cut = [_PIECES.findall(t) for t in texts]
+        whole = {i for i, t in enumerate(texts) if self.added.search(t)}
+        cut = [[] if i in whole else _PIECES.findall(t) for i, t in enumerate(texts)]
         known = self.known
         new = list(set().union(*cut).difference(known))
         self._learn(new)
         out = [np.frombuffer(b"".join(map(known.__getitem__, pieces)), "<u4") for pieces in cut]
+        for i in whole:
+            out[i] = np.array(self.tokenizer.encode(texts[i], add_special_tokens=False).ids, "<u4")
         if len(known) > self.most:
             for piece in new:
                 del known[piece]
@@ -65,7 +74,7 @@ class PieceEncoder:
         # White space in front keeps a piece apart from the one before it.
         apart, alone = [], []
         for piece in pieces:
-            (apart if piece[0] in _SPACE and piece[-1] not in _SPACE else alone).append(piece)
+            (apart if _BLANK.match(piece) and not _BLANK.match(piece[-1]) else alone).append(piece)
         joined, *single = self.tokenizer.encode_batch_fast(["".join(apart), *alone],
                                                            add_special_tokens=False)
         ids = np.array(joined.ids, "<u4")
@@ -133,7 +142,7 @@ def _shard(like: pa.RecordBatch, shard: int, ids: list, counts: list[int],
            pa.array([ids], pa.list_(like.column(1).type)), pa.array([counts], pa.list_(pa.int32())),
            *(pa.array([x.astype(t).tobytes()]) for x, t in (
                (grammar.symbols, "<u4"), (grammar.left, "<u4"), (grammar.right, "<u4"),
-               (grammar.lengths, "<i8")))]
+               (grammar.lengths, "<u4")))]
     return pa.RecordBatch.from_arrays(row, ["part", "shard", "doc_ids", "n_tokens", "symbols",
                                             "rule_left", "rule_right", "rule_lengths"])
 
@@ -141,7 +150,7 @@ def _shard(like: pa.RecordBatch, shard: int, ids: list, counts: list[int],
 def read_grammar(row: dict) -> Grammar:
     """The grammar of one shard, given as a mapping of its columns."""
     return Grammar(np.frombuffer(row["symbols"], "<u4"), np.frombuffer(row["rule_left"], "<u4"),
-                   np.frombuffer(row["rule_right"], "<u4"), np.frombuffer(row["rule_lengths"], "<i8"))
+                   np.frombuffer(row["rule_right"], "<u4"), np.frombuffer(row["rule_lengths"], "<u4").astype(np.int64))
 
 
 def read_documents(spark: SparkSession, path: str, with_tokens: bool = True) -> DataFrame:

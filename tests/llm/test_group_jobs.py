@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
 
 import numpy as np
@@ -10,9 +11,9 @@ import pytest
 
 from starloom.llm.embeddings import embedding_links, learn_code
 from starloom.llm.mixing import flight, mix, plan_mix, ranked_weights
-from starloom.llm.repair import compress, expand
+from starloom.llm.repair import PAYING, compress, expand
 from starloom.llm.simhash import drop_near_copies, fingerprint, simhash_groups
-from starloom.llm.token_files import read_documents, token_table, write_token_shards
+from starloom.llm.token_files import PieceEncoder, read_documents, token_table, write_token_shards
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -121,14 +122,43 @@ def test_mix_meets_its_targets(spark):
     assert mix(frame.limit(0), weights).collect() == []
 
 
-def test_grammars_expand_to_their_sequence():
+def most_uses_of_a_pair(symbols):
+    """Uses of the most frequent pair, counted from left to right without overlap."""
+    uses, last = {}, {}
+    for i, pair in enumerate(zip(symbols, symbols[1:])):
+        if last.get(pair, -2) < i - 1:
+            uses[pair], last[pair] = uses.get(pair, 0) + 1, i
+    return max(uses.values(), default=0)
+
+
+def test_grammars_expand_to_their_sequence_and_leave_no_paying_pair():
     rng = np.random.default_rng(5)
-    for ids in ([], [1], [7] * 9, [1, 2] * 50 + [1], rng.zipf(1.5, 5000).clip(0, 900)):
+    for ids in ([], [1], [7] * 9, [1, 2] * 50 + [1], [3] * 10_000, rng.integers(0, 2, 4000),
+                np.tile(rng.integers(0, 900, 700), 9), rng.zipf(1.5, 5000).clip(0, 900)):
         ids = np.array(ids, np.uint32)
         grammar = compress(ids)
-        assert len(grammar.symbols) <= len(ids)
+        assert most_uses_of_a_pair(grammar.symbols.tolist()) < PAYING
         for a, b in ((0, None), (len(ids) // 3, len(ids) // 2), (2, 3)):
             assert (expand(grammar, a, b) == ids[a:b]).all()
+    assert len(compress(np.tile(np.arange(1000, dtype=np.uint32), 64)).symbols) <= 64
+
+
+def test_piece_ids_are_the_ids_of_whole_texts():
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    rng = random.Random(6)
+    words = ("floating point well known don't I'll THE end. (b) [c] {d} --- - ... 1 3,000 \u00e9t\u00e9 e\u0301 "
+             "\u4e2d\u6587 a1b2 _x_ foo_bar <|endoftext|> \u200b \u0130 'tis O'Reilly").split(" ")
+    gaps = [" ", " ", " ", "-", "\n", "\n\n", "  ", "\t", " \n ", "\r\n", "", "\xa0", "\u3000", "\x85", "\x1c", ", "]
+    texts = ["".join(rng.choice(words) + rng.choice(gaps) for _ in range(rng.randint(0, 50)))
+             for _ in range(6000)]
+    encoder = PieceEncoder(definition, most=5000)
+    whole = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
+    for at in range(0, len(texts), 250):
+        for ids, expected in zip(encoder.encode(texts[at:at + 250]), whole[at:at + 250]):
+            assert ids.tolist() == expected.ids
 
 
 def test_token_files_hold_what_the_tokenizer_says(spark, workdir):
