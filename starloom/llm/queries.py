@@ -16,6 +16,7 @@ from .mixing import plan_mix, ranked_weights
 from .personal_data import KINDS, sanitise
 from .simhash import simhash_groups
 from .token_files import token_table
+from .whitening import whiten
 
 
 def simhash_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,3 +97,8 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def embedding_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vectors of the same label with a cosine of 0.93 or more, and their groups."""
     return embedding_links(load_table(spark, tables_dir, "embeddings"), least_cosine=0.93)
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's coordinates on the four widest axes of the corpus, whitened."""
+    return whiten(load_table(spark, tables_dir, "embeddings"), components=4, steps=256)
