@@ -11,6 +11,7 @@ from ..sources.tables import load_table
 from .decontaminate import benchmark_hits
 from .languages import fit_profiles, identify_languages
 from .embeddings import embedding_links
+from .language_model import score_texts
 from .main_text import extract_main_text
 from .mixing import plan_mix, ranked_weights
 from .personal_data import KINDS, sanitise
@@ -102,3 +103,13 @@ def embedding_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame
 def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every vector's coordinates on the four widest axes of the corpus, whitened."""
     return whiten(load_table(spark, tables_dir, "embeddings"), components=4, steps=256)
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is under a model that learnt from six sevenths of them.
+
+    The held-out seventh is chosen by a checksum of ``doc_id``.
+    """
+    docs = load_table(spark, tables_dir, "documents").withColumn(
+        "held_out", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2)
+    return score_texts(docs, ~F.col("held_out"), keep=["doc_id", "held_out"])
