@@ -117,65 +117,74 @@ class Network:
         self.shape, self.p, self.rate = shape, parameters, rate
         self.squares = squares or {name: np.full(p.shape, 1e-6, np.float32) for name, p in parameters.items()}
 
-    def _states(self, before: np.ndarray, state: np.ndarray):
-        """States after each step from the symbols before; 0 (a text's start) clears the state."""
+    def _states(self, before: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
+        """States after each step from the symbols before, and what made them.
+
+        Symbol 0 before a step is a text's start and clears the state.
+        """
         h, carry = self.shape.hidden, self.p["carry"]
         given = self.p["inputs"][before]
         fresh = (before != 0)[:, :, None].astype(np.float32)
-        kept = []
-        for x, f in zip(given, fresh):
-            old = state * f
-            turned = old @ carry
-            gates = _sigmoid(x[:, :2 * h] + turned[:, :2 * h])
-            open_, reset = gates[:, :h], gates[:, h:]
-            new = np.tanh(x[:, 2 * h:] + reset * turned[:, 2 * h:])
-            state = old + open_ * (new - old)
-            kept.append((old, turned[:, 2 * h:], open_, reset, new, state))
-        return kept, fresh
+        old, new, states = (np.empty((*before.shape, h), np.float32) for _ in range(3))
+        turned = np.empty((*before.shape, 3 * h), np.float32)
+        gates = given[:, :, :2 * h]
+        for t in range(len(before)):
+            np.multiply(state, fresh[t], out=old[t])
+            np.matmul(old[t], carry, out=turned[t])
+            gates[t] += turned[t, :, :2 * h]
+            gates[t] = _sigmoid(gates[t])
+            np.tanh(given[t, :, 2 * h:] + gates[t, :, h:] * turned[t, :, 2 * h:], out=new[t])
+            state = np.add(old[t], gates[t, :, :h] * (new[t] - old[t]), out=states[t])
+        return states, old, new, gates, turned[:, :, 2 * h:], fresh
 
     def _scores(self, states: np.ndarray, target: np.ndarray, gradients: Parameters | None = None
                 ) -> tuple[np.ndarray, np.ndarray | None]:
         """Log-chances of the targets, and what the states should change for higher ones."""
-        s = self.shape
+        s, learning = self.shape, gradients is not None
         place = np.where(target < s.words, target // s.per_class, target - s.words + s.word_classes)
         at = np.arange(len(target))
 
-        def softmax(logits, chosen, rows):
-            logits -= logits.max(1, keepdims=True)
-            right = logits[rows, chosen]
+        # One row for each class and one column for each target: sums over classes are then fast.
+        def softmax(logits, chosen, columns):
+            logits -= logits.max(0)
+            right = logits[chosen, columns]
             np.exp(logits, out=logits)
-            total = logits.sum(1)
-            logits /= -total[:, None]
-            logits[rows, chosen] += 1  # now the gradient of the log-chance
+            total = logits.sum(0)
+            if learning:  # logits become the gradient of the log-chance
+                logits *= -1 / total
+                logits[chosen, columns] += 1
             return right - np.log(total)
 
-        logits = states @ self.p["classes"] + self.p["class_bias"]
+        logits = self.p["classes"].T @ states.T
+        logits += self.p["class_bias"][:, None]
         out = softmax(logits, place, at)
         change = None
-        if gradients is not None:
-            gradients["classes"] = states.T @ logits
-            gradients["class_bias"] = logits.sum(0)
-            change = logits @ self.p["classes"].T
-        order = np.argsort(place, kind="stable")
+        if learning:
+            gradients["classes"] = (logits @ states).T
+            gradients["class_bias"] = logits.sum(1)
+            change = logits.T @ self.p["classes"].T
+        order = np.argsort(place.astype(np.int16), kind="stable")
         ends = np.searchsorted(place[order], np.arange(s.word_classes + 1))
         for k, (a, b) in enumerate(zip(ends, ends[1:])):
             if a < b:
                 some = order[a:b]
-                logits = states[some] @ self.p["within"][k] + self.p["within_bias"][k]
+                inner, weights = states[some], self.p["within"][k]
+                logits = weights.T @ inner.T
+                logits += self.p["within_bias"][k][:, None]
                 out[some] += softmax(logits, target[some] % s.per_class, at[:b - a])
-                if gradients is not None:
-                    gradients["within"][k] = states[some].T @ logits
-                    gradients["within_bias"][k] = logits.sum(0)
-                    change[some] += logits @ self.p["within"][k].T
+                if learning:
+                    gradients["within"][k] = (logits @ inner).T
+                    gradients["within_bias"][k] = logits.sum(1)
+                    change[some] += logits.T @ weights.T
         return out, change
 
     def score(self, texts: Sequence[np.ndarray], lanes: int = 512, steps: int = 16) -> np.ndarray:
         """Natural log-chance of each text, a list of symbols; 0 begins and ends every text."""
         total, state = np.zeros(len(texts)), np.zeros((lanes, self.shape.hidden), np.float32)
         for before, target, text in windows(texts, lanes, steps):
-            kept, _ = self._states(before, state[:before.shape[1]])
-            state, there = kept[-1][-1], text >= 0
-            found, _ = self._scores(np.stack([k[-1] for k in kept])[there], target[there])
+            states, there = self._states(before, state[:before.shape[1]])[0], text >= 0
+            state = states[-1]
+            found, _ = self._scores(states[there], target[there])
             total += np.bincount(text[there], found, len(texts))
         return total
 
@@ -194,26 +203,30 @@ class Network:
 
     def _learn(self, before, target, there, state) -> np.ndarray:
         h, carry = self.shape.hidden, self.p["carry"]
-        kept, fresh = self._states(before, state)
-        gradients = {"within": np.zeros_like(self.p["within"]),
-                     "within_bias": np.zeros_like(self.p["within_bias"]), "carry": np.zeros_like(carry)}
-        _, change = self._scores(np.stack([k[-1] for k in kept])[there], target[there], gradients)
-        wanted = np.zeros((*before.shape, h), np.float32)
-        wanted[there] = change
-        given = np.empty((*before.shape, 3 * h), np.float32)
-        flow = np.zeros_like(state)
+        states, old, new, gates, turned, fresh = self._states(before, state)
+        open_, reset = gates[:, :, :h], gates[:, :, h:]
+        gradients = {name: np.zeros_like(self.p[name]) for name in ("within", "within_bias")}
+        wanted = np.zeros(states.shape, np.float32)
+        wanted[there] = self._scores(states[there], target[there], gradients)[1]
+        # How much a change of each gate, and of the new content, moves the state.
+        by_open = (new - old) * open_ * (1 - open_)
+        by_new = open_ * (1 - new * new)
+        by_reset = by_new * turned * reset * (1 - reset)
+        by_turned, stay = by_new * reset, 1 - open_
+        given, back = (np.empty((*before.shape, 3 * h), np.float32) for _ in range(2))
+        flow = np.zeros_like(states[0])
         for t in range(len(before) - 1, -1, -1):
-            old, turned, open_, reset, new, _ = kept[t]
-            flow = flow + wanted[t]
-            inner = flow * open_ * (1 - new * new)
-            given[t, :, :h] = flow * (new - old) * open_ * (1 - open_)
-            given[t, :, h:2 * h] = inner * turned * reset * (1 - reset)
-            given[t, :, 2 * h:] = inner
-            back = np.concatenate([given[t, :, :2 * h], inner * reset], 1)
-            gradients["carry"] += old.T @ back
-            flow = (flow * (1 - open_) + back @ carry.T) * fresh[t]
+            flow += wanted[t]
+            wanted[t] = flow
+            np.multiply(flow, by_open[t], out=back[t, :, :h])
+            np.multiply(flow, by_reset[t], out=back[t, :, h:2 * h])
+            np.multiply(flow, by_turned[t], out=back[t, :, 2 * h:])
+            flow = (flow * stay[t] + back[t] @ carry.T) * fresh[t]
+        given[:, :, :2 * h] = back[:, :, :2 * h]
+        given[:, :, 2 * h:] = wanted * by_new
+        gradients["carry"] = old.reshape(-1, h).T @ back.reshape(-1, 3 * h)
         self._step(gradients, before.ravel(), given.reshape(-1, 3 * h), before.size)
-        return kept[-1][-1]
+        return states[-1]
 
     def _step(self, gradients: Parameters, symbols: np.ndarray, given: np.ndarray, size: int) -> None:
         """Adagrad: the more a parameter has changed, the less it changes."""
