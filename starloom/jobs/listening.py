@@ -153,19 +153,21 @@ FROM (SELECT TRY_CAST(userId AS INTEGER) AS user_id,
 
 # Lookup parameters used when none are given.
 SESSION_ITEM = (338, 4)
-USER_SESSION = (10, 182)
 
 SONG_AT_SESSION_ITEM_SQL = f"""
 SELECT artist, song, length FROM ({PLAYS_BY_SESSION_SQL})
 WHERE session_id = {SESSION_ITEM[0]} AND item_in_session = {SESSION_ITEM[1]}"""
 
 SESSION_PLAYLIST_SQL = f"""
-SELECT item_in_session, artist, song, first_name, last_name FROM ({PLAYS_BY_USER_SESSION_SQL})
-WHERE user_id = {USER_SESSION[0]} AND session_id = {USER_SESSION[1]} ORDER BY item_in_session"""
+WITH t AS ({PLAYS_BY_USER_SESSION_SQL}),
+longest AS (SELECT user_id, session_id FROM t GROUP BY ALL
+            ORDER BY count(*) DESC, user_id, session_id LIMIT 1)
+SELECT item_in_session, artist, song, first_name, last_name FROM t
+JOIN longest USING (user_id, session_id) ORDER BY item_in_session"""
 
 SONG_LISTENERS_SQL = f"""
 WITH t AS ({LISTENERS_BY_SONG_SQL}),
-top AS (SELECT song FROM t GROUP BY song ORDER BY count(*) DESC, song LIMIT 1)
+top AS (SELECT song FROM t WHERE song IS NOT NULL GROUP BY song ORDER BY count(*) DESC, song LIMIT 1)
 SELECT user_id, first_name, last_name FROM t WHERE song = (SELECT song FROM top)"""
 
 _BATCH_A = ("SELECT * FROM play_log WHERE artist IS NOT NULL AND artist <> '' AND "
@@ -287,9 +289,9 @@ def song_at_session_item(spark: SparkSession, tables_dir: str,
         keyed.plays_by_session(Tables(spark, tables_dir).play_log), session_id, item)
 
 
-def session_playlist(spark: SparkSession, tables_dir: str, user_id: int = USER_SESSION[0],
-                     session_id: int = USER_SESSION[1]) -> DataFrame:
-    """A listener's session as an ordered playlist."""
+def session_playlist(spark: SparkSession, tables_dir: str, user_id: int | None = None,
+                     session_id: int | None = None) -> DataFrame:
+    """A listener's session as an ordered playlist; by default the longest session."""
     return keyed.session_playlist(
         keyed.plays_by_user_session(Tables(spark, tables_dir).play_log), user_id, session_id)
 

@@ -44,7 +44,7 @@ R = TypeVar("R")
 
 # --- staging ------------------------------------------------------------------
 
-def stage_play_log(spark: SparkSession, log_path: str, staging_path: str) -> DataFrame:
+def stage_play_log(spark: SparkSession, log_path: str | list[str], staging_path: str) -> DataFrame:
     """Clears the events staging table and bulk-loads every log file into it."""
     apply_job_settings(spark)
     write_overwrite(files.stage_events(spark, log_path), staging_path)
@@ -128,8 +128,9 @@ def relational_star_load(spark: SparkSession, log_path: str, song_path: str, out
                          ) -> tuple[DataFrame, StarTables]:
     """Row-store style load: every play once, first-match song lookup, serial IDs.
 
-    Catalog tables are created when absent and loaded by appending, as the
-    row-store load does; serial IDs go on from the largest one there.  With ``jdbc_url`` the five tables are also
+    Catalog tables are created when absent and loaded by appending: all plays,
+    with serial IDs that go on from the largest one there, and the dimension
+    rows that are not there yet.  With ``jdbc_url`` the five tables are also
     published to a relational database.
     """
     apply_job_settings(spark)
@@ -155,6 +156,9 @@ def relational_star_load(spark: SparkSession, log_path: str, song_path: str, out
         "songplay_id", (F.col("songplay_id") + F.lit(last or 0)).cast(schemas.SONGPLAYS["songplay_id"].dataType))
     tables["time"] = music.time_dimension(log, tables["songplays"], music.RELATIONAL)
     for name, df in tables.items():
+        if name != "songplays":
+            spark.catalog.refreshTable(f"{database}.{name}")
+            df = df.subtract(spark.table(f"{database}.{name}").select(*df.columns))
         append_rows(df, paths[name], specs[name])
     if jdbc_url:
         for name in tables:
@@ -335,7 +339,7 @@ class KeyedTables:
 
 def keyed_session_tables(spark: SparkSession, events_path: str, out_dir: str,
                          session_item: tuple[int, int] = (338, 4),
-                         user_session: tuple[int, int] = (10, 182),
+                         user_session: tuple[int, int] | None = None,
                          title: str | None = None) -> tuple[DataFrame, KeyedTables]:
     """Event extract plus three query tables, each clustered for its lookup."""
     out = out_dir.rstrip("/")
@@ -354,7 +358,7 @@ def keyed_session_tables(spark: SparkSession, events_path: str, out_dir: str,
     by_song = read_back(spark, paths.listeners_by_song)
     paths.lookups = {
         "song_at_session_item": keyed.song_at_session_item(by_session, *session_item),
-        "session_playlist": keyed.session_playlist(by_user, *user_session),
+        "session_playlist": keyed.session_playlist(by_user, *(user_session or ())),
         "song_listeners": keyed.song_listeners(
             by_song, title if title is not None else keyed.most_listened_title(by_song)),
     }

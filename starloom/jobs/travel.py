@@ -326,6 +326,16 @@ class TravelStar:
         }
 
 
+def write_travel_dimensions(t: Tables, out_dir: str) -> TravelStar:
+    """Writes the three dimensions of a star whose fact may follow."""
+    star = TravelStar(f"{out_dir}/fact_arrivals", f"{out_dir}/dim_state_demographics",
+                      f"{out_dir}/dim_airports", f"{out_dir}/dim_temperature")
+    write_overwrite(state_dim(t), star.dim_state_demographics)
+    write_overwrite(travel.dim_airports(t.airports), star.dim_airports)
+    write_overwrite(temperature_dim(t), star.dim_temperature)
+    return star
+
+
 def write_travel_star(t: Tables, out_dir: str) -> TravelStar:
     """Builds the three dimensions and the fact and writes them under ``out_dir``.
 
@@ -333,11 +343,7 @@ def write_travel_star(t: Tables, out_dir: str) -> TravelStar:
     written dimensions, so each dimension is computed once.
     """
     spark = t.spark
-    star = TravelStar(f"{out_dir}/fact_arrivals", f"{out_dir}/dim_state_demographics",
-                      f"{out_dir}/dim_airports", f"{out_dir}/dim_temperature")
-    write_overwrite(state_dim(t), star.dim_state_demographics)
-    write_overwrite(travel.dim_airports(t.airports), star.dim_airports)
-    write_overwrite(temperature_dim(t), star.dim_temperature)
+    star = write_travel_dimensions(t, out_dir)
     fact = travel.fact_arrivals(travel.arrival_partitions(clean(t)),
                                 read_back(spark, star.dim_state_demographics),
                                 read_back(spark, star.dim_airports),
@@ -477,7 +483,7 @@ def approx_distinct_travellers_per_port(spark: SparkSession, tables_dir: str) ->
         approx_distinct(F.col("admnum").cast("string")).alias("travellers"))
 
 
-def _dimension_checks(relation: DataFrame, state: DataFrame, airports: DataFrame,
+def dimension_checks(relation: DataFrame, state: DataFrame, airports: DataFrame,
             temperature: DataFrame):
     return [("state", relation, "cod_state", state, "State_code"),
             ("airport", relation, "cod_port", airports, "local_code"),
@@ -490,7 +496,7 @@ def orphan_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = clean(t)
     parts = [orphan_codes(rel, fk, dim, pk).select(F.lit(name).alias("check_name"), "code",
                                                       "arrivals")
-             for name, rel, fk, dim, pk in _dimension_checks(c, state_dim(t),
+             for name, rel, fk, dim, pk in dimension_checks(c, state_dim(t),
                                                    travel.dim_airports(t.airports),
                                                    temperature_dim(t))]
     out = parts[0]
@@ -505,7 +511,7 @@ def fact_reference_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     state, airports, temperature = state_dim(t), travel.dim_airports(t.airports), temperature_dim(t)
     before = travel.arrival_partitions(clean(t))
     after = travel.fact_arrivals(before, state, airports, temperature)
-    reports = [quality.check_references(_dimension_checks(rel, state, airports, temperature))
+    reports = [quality.check_references(dimension_checks(rel, state, airports, temperature))
                .select(F.lit(stage).alias("stage"), "check_name", "orphans", "passed")
                for stage, rel in [("before", before), ("after", after)]]
     return reports[0].unionByName(reports[1])

@@ -11,9 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import scratch_path
+
 
 def _balanced(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.hint("rebalance", *cols) if cols else df.hint("rebalance")
@@ -28,6 +31,43 @@ def write_overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     writer.option("partitionOverwriteMode", "static").save(path)
 
 
+def write_counted(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
+    """``write_overwrite`` that also counts the rows on their way to storage."""
+    seen = Observation()
+    write_overwrite(df.observe(seen, F.count(F.lit(1)).alias("rows")), path, partition_by)
+    return int(seen.get.get("rows", 0))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on any file system that Spark reads."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place))
+
+
+def append_new(rows: DataFrame, path: str, key: Sequence[str], partition_by: Sequence[str]) -> None:
+    """Adds the rows whose ``key`` the dataset lacks, each key once.
+
+    Equal keys must name copies of one record, which thus lie in one
+    partition.  Only partitions that ``rows`` falls into are read, and only
+    those that get a new row are written to; their files stay and new ones
+    join them.  Running it again with the same rows, finished or not the first
+    time, adds nothing twice.
+    """
+    spark = rows.sparkSession
+    staged = scratch_path(spark, "delivery")
+    rows.dropDuplicates(list(key)).write.parquet(staged)
+    new = read_back(spark, staged, rows.schema)
+    if path_exists(spark, path):
+        # One entry for each partition of the delivery; the scan prunes by them.
+        place = F.concat_ws("/", *(F.coalesce(F.col(c).cast("string"), F.lit("")) for c in partition_by))
+        places = [r[0] for r in new.select(place).distinct().collect()]
+        there = read_back(spark, path, rows.schema).where(place.isin(places))
+        there = there.select(*(F.col(c).alias(f"_{c}") for c in key))
+        same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key]
+        new = new.join(there, same, "left_anti")
+    _balanced(new, list(partition_by)).write.mode("append").partitionBy(*partition_by).parquet(path)
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
                        fmt: str = "parquet") -> None:
     """Replaces only the partitions that ``df`` holds rows for.

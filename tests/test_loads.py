@@ -226,6 +226,9 @@ def test_a_second_relational_load_continues_the_serial_ids(spark, workdir):
         fact, _ = job_loads.relational_star_load(spark, root, songs, f"{workdir}/rows", database="serial_ids")
     ids = sorted(r.songplay_id for r in fact.collect())
     assert ids == list(range(1, len(ids) + 1)) and len(ids) > 1
+    for name in ("users", "songs", "artists", "time"):
+        rows = read_back(spark, f"{workdir}/rows/{name}")
+        assert rows.count() == rows.distinct().count() > 0
 
 
 def test_a_table_can_be_loaded_after_an_interrupted_load(spark, workdir):
