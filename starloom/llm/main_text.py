@@ -4,7 +4,8 @@ Every piece of text has a path of tags from the root.  Article paragraphs share
 few paths with much text and punctuation; menus and boxes have many short
 pieces.  Per path, text length and punctuation are put over the number of
 pieces, smoothed along the page and compared with the page's spread.  The
-element that holds the chosen pieces is the article.
+element that holds the chosen pieces is the article.  Names such as "sidebar"
+leave out elements beside and within the article, never one around it.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from .texts import with_text_columns
 
 # Elements without running text of the page.
-SKIPPED = frozenset("head title script style noscript template form button select option textarea "
+SKIPPED = frozenset("head title script style noscript template button select option textarea "
                     "input iframe object svg canvas audio video nav footer aside menu dialog".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label "
@@ -30,6 +31,8 @@ FURNITURE = frozenset("""ad ads adv advert advertisement advertising banner brea
  menu menubar modal nav navbar navigation newsletter notice notices notification overlay pager pagination
  popup promo promoted related recommended replies reply search share sharing sidebar signup skip social
  sponsor sponsored subscribe subscription tags toolbar widget""".split())
+# Those of them that mark what readers wrote, which may be longer than the article.
+READERS = frozenset("comment comments commentlist discussion disqus replies reply".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that are parts of a text, not places for one.
 PARTS = HEADINGS | frozenset("p pre blockquote ul ol li dl dt dd table thead tbody tr td th figure".split())
@@ -43,31 +46,38 @@ _MARKS = re.compile(r"[.,;:!?…、。，！？]")
 
 @dataclass
 class _Element:
+    """One element; those within it have the numbers up to ``last``."""
+
     tag: str
     number: int
-    path: str
-    skipped: bool
-    inside: bool  # within an article or main element
-    article: int  # number of the outermost article element around, or 0
+    above: int
+    path: int
+    block: int  # the nearest element that is not inline, itself included
+    skipped: bool = False
+    furniture: bool = False  # by its name or a word in its attributes
+    readers: bool = False
+    inside: bool = False  # within an article or main element
+    article: int = 0  # number of the outermost article element around, or 0
+    last: int = 0
+    size: int = 0  # of the text within
 
 
 @dataclass
 class _Block:
-    path: str
-    owners: tuple[int, ...]
-    tag: str
-    article: int
+    owner: _Element
     parts: list[str] = field(default_factory=list)
     text: str = ""
 
 
 class _Blocks(HTMLParser):
-    """Blocks of visible text with their tag paths."""
+    """Blocks of text with the elements that hold them."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open = [_Element("", 0, "", False, False, 0)]
-        self.count = 0
+        self.elements = [_Element("", 0, 0, 0, 0)]
+        self.open = [self.elements[0]]
+        self.opened: dict[str, int] = {}
+        self.paths: dict[tuple[int, str], int] = {}
         self.blocks: list[_Block] = []
         self.current: _Block | None = None
 
@@ -85,16 +95,22 @@ class _Blocks(HTMLParser):
                 self._close(_CLOSES[tag], _LISTS)
         above, named = self.open[-1], {k: v or "" for k, v in attrs}
         words = set(_NAME.findall(" ".join(named.get(k, "") for k in ("class", "id", "role")).lower()))
-        inside = above.inside or tag in ("article", "main")
         hidden = "hidden" in named or named.get("aria-hidden") == "true" or "display:none" in \
             named.get("style", "").replace(" ", "").lower()
-        skipped = (above.skipped or tag in SKIPPED or hidden or tag == "header" and not above.inside
-                   or tag not in ("html", "body", "article", "main") and bool(words & FURNITURE))
-        step = tag + "".join("." + w for w in named.get("class", "").split()[:1])
-        self.count += 1
-        article = above.article or (self.count if tag == "article" else 0)
-        self.open.append(_Element(tag, self.count, above.path if tag in INLINE else f"{above.path}/{step}",
-                                  skipped, inside, article))
+        number = len(self.elements)
+        path = above.path
+        if tag not in INLINE:
+            step = tag + "".join("." + w for w in named.get("class", "").split()[:1])
+            path = self.paths.setdefault((above.path, step), len(self.paths) + 1)
+        element = _Element(
+            tag, number, above.number, path, above.block if tag in INLINE else number,
+            skipped=above.skipped or tag in SKIPPED or hidden or tag == "header" and not above.inside,
+            furniture=tag == "form" or tag not in ("html", "body", "article", "main") and bool(words & FURNITURE),
+            readers=above.readers or bool(words & READERS), inside=above.inside or tag in ("article", "main"),
+            article=above.article or (number if tag == "article" else 0))
+        self.elements.append(element)
+        self.open.append(element)
+        self.opened[tag] = self.opened.get(tag, 0) + 1
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -102,8 +118,12 @@ class _Blocks(HTMLParser):
             self.handle_endtag(tag)
 
     def _close(self, tags, barrier):
+        if not any(self.opened.get(tag) for tag in tags):
+            return
         for at in range(len(self.open) - 1, 0, -1):
             if self.open[at].tag in tags:
+                for element in self.open[at:]:
+                    self.opened[element.tag] -= 1
                 del self.open[at:]
                 return
             if self.open[at].tag in barrier:
@@ -121,16 +141,50 @@ class _Blocks(HTMLParser):
         if self.current is None:
             if data.isspace():
                 return
-            block = next(e for e in reversed(self.open) if e.tag not in INLINE)
-            self.current = _Block(top.path, tuple(e.number for e in self.open if e.tag not in INLINE | PARTS),
-                                  block.tag, top.article)
+            self.current = _Block(self.elements[top.block])
             self.blocks.append(self.current)
         self.current.parts.append(data)
 
 
+def _measure(elements: list[_Element], blocks: list[_Block]) -> None:
+    """Sets each element's ``size`` (of the text in ``blocks``) and ``last``."""
+    for element in elements:
+        element.size, element.last = 0, element.number
+    for block in blocks:
+        block.owner.size += len(block.text)
+    for element in reversed(elements[1:]):
+        above = elements[element.above]
+        above.size += element.size
+        above.last = max(above.last, element.last)
+
+
+def _without_furniture(elements: list[_Element], blocks: list[_Block]) -> list[_Block]:
+    """The blocks outside furniture.
+
+    An element around the article is none, whatever its name.  It shows by the
+    longest article or main element, else by a first-level heading, else by
+    more than half of the page's text.
+    """
+    _measure(elements, blocks)
+    marks = [e for e in elements if e.tag in ("article", "main") and e.size and not e.readers and not e.skipped]
+    marks = [max(marks, key=lambda e: (e.size, -e.number))] if marks else [
+        e for e in elements if e.tag == "h1" and e.size and not e.readers and not e.skipped]
+    if not marks:
+        marks = [e for e in elements if 2 * e.size > elements[0].size and not e.readers]
+    around = set()
+    for element in marks:
+        while element.number not in around:
+            around.add(element.number)
+            element = elements[element.above]
+    beside = [False] * len(elements)
+    for element in elements[1:]:
+        beside[element.number] = beside[element.above] or element.furniture and element.number not in around
+    return [b for b in blocks if not beside[b.owner.number]]
+
+
 def _chosen(blocks: list[_Block], spread: float) -> np.ndarray:
     """Which blocks lie on paths with much text and punctuation per piece."""
-    _, path = np.unique([b.path for b in blocks], return_inverse=True)
+    _, path = np.unique([b.owner.path for b in blocks], return_inverse=True)
     pieces = np.bincount(path)
     length = np.bincount(path, [len(b.text) for b in blocks]) / pieces
     marks = np.bincount(path, [len(_MARKS.findall(b.text)) for b in blocks]) / pieces
@@ -151,24 +205,20 @@ def main_text(html: str, spread: float = 1.0, share: float = 0.8) -> str:
     parser = _Blocks()
     parser.feed(html)
     parser.close()
-    blocks = []
     for block in parser.blocks:
         block.text = " ".join("".join(block.parts).split())
-        if block.text:
-            blocks.append(block)
+    elements = parser.elements
+    blocks = _without_furniture(elements, [b for b in parser.blocks if b.text])
     if not blocks:
         return ""
-    chosen = _chosen(blocks, spread)
-    held: dict[int, int] = {}
-    for block, good in zip(blocks, chosen):
-        if good:
-            for owner in block.owners:
-                held[owner] = held.get(owner, 0) + len(block.text)
-    article = max(owner for owner, size in held.items() if size >= share * held[0])
-    article = next(b.article or article for b in blocks if article in b.owners)
-    inside = [article in b.owners for b in blocks]
+    _measure(elements, [b for b, good in zip(blocks, _chosen(blocks, spread)) if good])
+    # Elements with most of the text lie within each other; the last one is the innermost.
+    article = max((e for e in elements if e.size >= share * elements[0].size and e.tag not in INLINE | PARTS),
+                  key=lambda e: e.number)
+    article = elements[article.article or article.number]
+    inside = [article.number <= b.owner.number <= article.last for b in blocks]
     first = inside.index(True)
-    while first and blocks[first - 1].tag in HEADINGS:
+    while first and blocks[first - 1].owner.tag in HEADINGS:
         first -= 1
         inside[first] = True
     return "\n\n".join(b.text for b, within in zip(blocks, inside) if within)

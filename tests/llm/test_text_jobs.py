@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -139,6 +140,24 @@ def test_main_text_has_the_article_only(spark):
     assert {r.page_id: r.text for r in extract_main_text(pages).collect()} == {1: want, 2: ""}
 
 
+@pytest.mark.parametrize("name", ["content-sidebar-wrap", "site has-sidebar", "post tags-science", "no-banner"])
+@pytest.mark.parametrize("article", ["<article>{}</article>", "{}", "<main><div class='share'>Share, now.</div>{}</main>"])
+def test_an_element_around_the_article_may_have_any_name(name, article):
+    text = ["A title", "A long sentence, with commas, and more words. " * 8, "Another one; it has text, too. " * 9]
+    for heading in ("h1", "h2"):
+        inner = article.format(f"<{heading}>{text[0]}</{heading}><p>{text[1]}</p><p>{text[2]}</p>")
+        page = (f"<body><div class='{name}'>{inner}<div class='sidebar'><p>Side text, with words.</p></div></div>"
+                f"<div class='comments'><article><p>{'I think so, yes. ' * 60}</p></article></div></body>")
+        assert main_text(page) == "\n\n".join(t.strip() for t in text)
+
+
+def test_deeply_nested_pages_take_time_in_proportion():
+    for page in ("<div>x, y. ", "<b>x</i></div>", "<ul><li><p>x"):
+        begun = time.process_time()
+        main_text(page * 100_000)
+        assert time.process_time() - begun < 30
+
+
 # --- benchmark passages
 
 def test_benchmark_hits_equal_a_search_for_every_window(spark):
