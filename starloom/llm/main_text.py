@@ -55,7 +55,7 @@ class _Element:
     block: int  # the nearest element that is not inline, itself included
     skipped: bool = False
     furniture: bool = False  # by its name or a word in its attributes
-    readers: bool = False
+    readers: bool = False  # holds what readers wrote
     inside: bool = False  # within an article or main element
     article: int = 0  # number of the outermost article element around, or 0
     last: int = 0
@@ -106,7 +106,7 @@ class _Blocks(HTMLParser):
             tag, number, above.number, path, above.block if tag in INLINE else number,
             skipped=above.skipped or tag in SKIPPED or hidden or tag == "header" and not above.inside,
             furniture=tag == "form" or tag not in ("html", "body", "article", "main") and bool(words & FURNITURE),
-            readers=above.readers or bool(words & READERS), inside=above.inside or tag in ("article", "main"),
+            readers=tag not in ("html", "body") and bool(words & READERS), inside=above.inside or tag in ("article", "main"),
             article=above.article or (number if tag == "article" else 0))
         self.elements.append(element)
         self.open.append(element)
@@ -158,24 +158,33 @@ def _measure(elements: list[_Element], blocks: list[_Block]) -> None:
         above.last = max(above.last, element.last)
 
 
+def _around(elements: list[_Element], some: list[_Element]) -> set[int]:
+    """Numbers of ``some`` elements and of all that hold one of them."""
+    around = {0}
+    for element in some:
+        while element.number not in around:
+            around.add(element.number)
+            element = elements[element.above]
+    return around
+
+
 def _without_furniture(elements: list[_Element], blocks: list[_Block]) -> list[_Block]:
     """The blocks outside furniture.
 
     An element around the article is none, whatever its name.  It shows by the
     longest article or main element, else by a first-level heading, else by
-    more than half of the page's text.
+    more than half of the page's text.  What readers wrote does not count.
     """
-    _measure(elements, blocks)
-    marks = [e for e in elements if e.tag in ("article", "main") and e.size and not e.readers and not e.skipped]
+    titled = _around(elements, [e for e in elements if e.tag in ("h1", "main")])
+    for element in elements[1:]:
+        element.readers = (elements[element.above].readers
+                           or element.readers and element.number not in titled)
+    _measure(elements, [b for b in blocks if not b.owner.readers])
+    marks = [e for e in elements if e.tag in ("article", "main") and e.size]
     marks = [max(marks, key=lambda e: (e.size, -e.number))] if marks else [
-        e for e in elements if e.tag == "h1" and e.size and not e.readers and not e.skipped]
-    if not marks:
-        marks = [e for e in elements if 2 * e.size > elements[0].size and not e.readers]
-    around = set()
-    for element in marks:
-        while element.number not in around:
-            around.add(element.number)
-            element = elements[element.above]
+        e for e in elements if e.tag == "h1" and e.size] or [
+        e for e in elements if 2 * e.size > elements[0].size]
+    around = _around(elements, marks)
     beside = [False] * len(elements)
     for element in elements[1:]:
         beside[element.number] = beside[element.above] or element.furniture and element.number not in around
