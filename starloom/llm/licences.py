@@ -1,36 +1,68 @@
 """Licences of source files, from their own notices and from licence files above them.
 
-Only DataFrame operations.  Notices are compared with licence templates by the
-cosine of sparse TF-IDF vectors; a file without a notice inherits the licence
-of the nearest directory that has a licence file.
+Only DataFrame operations.  Short overlapping word windows of a file are
+compared with licence titles and notices by the cosine of sparse TF-IDF
+vectors; a file without a notice inherits the licence of the nearest directory
+that has a licence file.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Usual short notices of licences, by SPDX identifier.
+# Titles and usual short notices of licences, by SPDX identifier.
 NOTICES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
-            "software and associated documentation files, to deal in the Software without restriction."),
+            "software and associated documentation files"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    ("Apache-2.0", "Licensed to the Apache Software Foundation (ASF) under one or more contributor "
+                   "license agreements."),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without "
-                     "modification, are permitted provided that the following conditions are met."),
-    ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it "
-                         "under the terms of the GNU General Public License version 3 or later."),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
+                     "modification, are permitted provided that the following conditions are met"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+            "without fee is hereby granted"),
+    ("GPL-1.0-only", "GNU General Public License Version 1, February 1989 "
+                      "Copyright (C) 1989 Free Software Foundation, Inc."),
+    ("GPL-2.0-only", "GNU General Public License Version 2, June 1991 Copyright (C) 1989, 1991 "
+                     "Free Software Foundation, Inc."),
+    ("GPL-3.0-only", "GNU General Public License Version 3, 29 June 2007 "
+                      "Copyright (C) 2007 Free Software Foundation, Inc."),
+    ("GPL-2.0-only", "Licensed under the GNU General Public License, version 2."),
+    ("GPL-3.0-only", "Licensed under the GNU General Public License, version 3."),
+    ("GPL-2.0-or-later", "under the terms of the GNU General Public License as published by the Free "
+                         "Software Foundation; either version 2 of the License, or any later version"),
+    ("GPL-3.0-or-later", "under the terms of the GNU General Public License as published by the Free "
+                         "Software Foundation, either version 3 of the License, or any later version"),
+    ("LGPL-2.0-only", "GNU Library General Public License Version 2, June 1991 "
+                      "Copyright (C) 1991 Free Software Foundation, Inc."),
+    ("LGPL-2.1-only", "GNU Lesser General Public License Version 2.1, February 1999 "
+                      "Copyright (C) 1991, 1999 Free Software Foundation, Inc."),
+    ("LGPL-3.0-only", "GNU Lesser General Public License Version 3, 29 June 2007 "
+                      "Copyright (C) 2007 Free Software Foundation, Inc."),
+    ("AGPL-3.0-only", "GNU Affero General Public License Version 3, 19 November 2007 "
+                      "Copyright (C) 2007 Free Software Foundation, Inc."),
+    ("GFDL-1.2-only", "GNU Free Documentation License Version 1.2, November 2002 "
+                      "Copyright (C) 2000,2001,2002 Free Software Foundation, Inc."),
+    ("GFDL-1.3-only", "GNU Free Documentation License Version 1.3, 3 November 2008 "
+                      "Copyright (C) 2000, 2001, 2002, 2007, 2008 Free Software Foundation, Inc."),
+    ("MPL-1.1", "Mozilla Public License Version 1.1"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions 1.1. Contributor means each individual or "
+                "legal entity that creates, contributes to"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC-BY-4.0", "Licensed under the Creative Commons Attribution 4.0 International License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0 Universal."),
+    ("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal"),
+    ("Artistic-1.0", "The Artistic License Preamble The intent of this document is to state the "
+                     "conditions under which a Package may be copied"),
 ]
-# A line of a notice has one of these.
-CUES = r"(?i)licen[cs]e|copyright|permission is|redistribut|public domain"
+# A window with a notice has one of these words.
+CUES = r"^(licen[cs].*|copyright|permission|redistribut.*|public|gnu|cc0)$"
 LICENCE_FILE = r"(?i)^(licen[cs]es?|copying|unlicense)([._-].*)?$"
 
 
@@ -39,50 +71,65 @@ def usual_notices(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(NOTICES, "licence string, text string")
 
 
-def _terms(text):
+def _terms(text: str) -> Column:
     return F.filter(F.split(F.lower(text), r"[^a-z0-9]+"), lambda w: w != "")
 
 
-def _weighted(passages: DataFrame, key: list[str], idf: DataFrame, unseen: float) -> DataFrame:
-    """``(*key, term, weight)`` of unit length per passage."""
-    counts = passages.select(*key, F.explode(_terms(F.col("passage"))).alias("term")).groupBy(
-        *key, "term").agg(F.count(F.lit(1)).alias("tf"))
-    raw = counts.join(idf, "term", "left").withColumn(
-        "weight", F.col("tf") * F.coalesce("idf", F.lit(unseen)))
-    norms = raw.groupBy(*key).agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("_norm"))
-    return raw.join(norms, key).select(*key, "term", (F.col("weight") / F.col("_norm")).alias("weight"))
+def _cosines(windows: DataFrame, known: DataFrame, idf: DataFrame) -> DataFrame:
+    """``(terms, licence, score)`` of each set of terms and each known notice that share one."""
+    def weighted(sets: DataFrame, key: str) -> DataFrame:
+        rows = sets.select(key, F.explode("terms").alias("term")).join(idf, "term")
+        norms = rows.groupBy(key).agg(F.sqrt(F.sum(F.col("idf") * F.col("idf"))).alias("norm"))
+        return rows.join(norms, key).select(key, "term", (F.col("idf") / F.col("norm")).alias("weight"))
+
+    own = weighted(windows.select(F.col("terms").alias("window"), "terms"), "window")
+    other = weighted(known, "notice").withColumnRenamed("weight", "_weight")
+    return (own.join(other, "term").groupBy("window", "notice")
+            .agg(F.least(F.lit(1.0), F.sum(F.col("weight") * F.col("_weight"))).alias("score"))
+            .join(known.select("notice", "licence"), "notice")
+            .select(F.col("window").alias("terms"), "licence", "score"))
 
 
-def match_notices(files: DataFrame, templates: DataFrame, least: float = 0.6) -> DataFrame:
-    """``(path, licence, score)``: the best template of each file with a notice.
+def match_notices(files: DataFrame, templates: DataFrame, least: float = 0.75, words: int = 20,
+                  step: int = 5) -> DataFrame:
+    """``(path, licence, score)``: the licence that each file names first.
 
-    Every line of a file that has a licence word is a passage, and so are all
-    such lines together, for notices over several lines.  Passages that repeat
-    across files are compared once.
+    Windows of ``words`` words begin every ``step`` words; those with a cue
+    word are compared with the templates, by the terms that occur in any
+    template.  Terms weigh the more, the fewer files and templates have them.
+    From the first window that reaches ``least`` on, the best of the windows
+    that overlap it decides.  Equal sets of terms are compared once, however
+    many files have them.
     """
-    n = templates.count()
-    texts = templates.select("licence", F.col("text").alias("passage"),
-                             F.xxhash64("licence", "text").alias("template"))
-    idf = (texts.select(F.explode(F.array_distinct(_terms(F.col("passage")))).alias("term"))
-           .groupBy("term").agg((F.log((n + 1.0) / (F.count(F.lit(1)) + 1)) + 1).alias("idf")))
-    unseen = math.log(n + 1.0) + 1
-    lines = F.filter(F.split("text", "\n"), lambda s: s.rlike(CUES))
-    held = (files.select("path", lines.alias("_lines")).where(F.size("_lines") > 0)
-            .select("path", F.explode(F.array_distinct(F.concat(
-                "_lines", F.array(F.array_join("_lines", " "))))).alias("passage")))
-    passages = held.select("passage").distinct()
-    own = _weighted(passages.withColumn("key", F.col("passage")), ["key"], idf, unseen)
-    known = _weighted(texts, ["licence", "template"], idf, unseen).withColumnRenamed("weight", "_w")
-    best = (own.join(known, "term").groupBy("key", "licence", "template")
-            .agg(F.sum(F.col("weight") * F.col("_w")).alias("score")).where(F.col("score") >= least)
-            .groupBy("key").agg(F.max(F.struct("score", "licence")).alias("best")))
-    return (held.join(best, F.col("passage") == F.col("key")).groupBy("path")
-            .agg(F.max("best").alias("best"))
-            .select("path", F.col("best.licence").alias("licence"),
-                    F.least(F.lit(1.0), "best.score").alias("score")))
-
-
-def scan_licences(files: DataFrame, templates: DataFrame, least: float = 0.6) -> DataFrame:
+    known = (templates.select("licence", F.array_sort(F.array_distinct(_terms("text"))).alias("terms"))
+             .withColumn("notice", F.xxhash64("licence", "terms")).distinct())
+    # The vocabulary of the templates is as bounded as they are.
+    vocabulary = known.select(F.explode("terms").alias("term")).agg(F.collect_set("term")).scalar()
+    texts = (files.select("path", _terms("text").alias("words")).withColumn("_known", vocabulary)
+             .where(F.size("words") > 0))
+    held = texts.select(F.explode(F.array_intersect("words", "_known")).alias("term")).unionByName(
+        known.select(F.explode("terms").alias("term")))
+    total = texts.select(F.count(F.lit(1)).alias("n")).scalar() + known.select(F.count(F.lit(1)).alias("n")).scalar()
+    idf = held.groupBy("term").agg((F.log((total + 1) / (F.count(F.lit(1)) + 1)) + 1).alias("idf"))
+
+    starts = F.sequence(F.lit(0), F.size("words") - 1, F.lit(step))
+    windows = F.transform(starts, lambda at: F.struct(at.alias("at"), F.slice("words", at + 1, words).alias("some")))
+    windows = F.filter(windows, lambda w: F.exists(w["some"], lambda t: t.rlike(CUES)))
+    passages = (texts.where(F.exists("words", lambda t: t.rlike(CUES)))
+                .select("path", "_known", F.explode(windows).alias("w"))
+                .select("path", F.col("w.at").alias("at"),
+                        F.array_sort(F.array_intersect("w.some", "_known")).alias("terms"))
+                .where(F.size("terms") > 0))
+    scores = _cosines(passages.select("terms").distinct(), known, idf).where(F.col("score") >= least)
+    best = scores.groupBy("terms").agg(F.max(F.struct("score", "licence")).alias("best"))
+    found = passages.join(best, "terms").select("path", "at", "best")
+    first = found.groupBy("path").agg(F.min("at").alias("_first"))
+    return (found.join(first, "path").where(F.col("at") < F.col("_first") + words)
+            .groupBy("path").agg(F.max(F.struct("best.score", -F.col("at"), "best.licence")).alias("best"))
+            .select("path", F.col("best.licence").alias("licence"), F.col("best.score").alias("score")))
+
+
+def scan_licences(files: DataFrame, templates: DataFrame, least: float = 0.75) -> DataFrame:
     """``files`` (``path``, ``text``) with ``licence``, ``score`` and ``licence_from``.
 
     ``licence_from`` is the file's own path for a notice in it, or the licence

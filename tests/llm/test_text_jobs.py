@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 import time
@@ -209,6 +210,46 @@ def test_licences_come_from_notices_or_the_nearest_folder(spark):
         "a/b/d/e/w.py": ("GPL-3.0-only", "a/b/d/COPYING.txt"), "q.py": (None, None), None: (None, None)}
 
 
+HEADERS = {
+    "MIT": "# Copyright 2024 Jane Doe. Released under the MIT License.\nimport os",
+    "Apache-2.0": """/* Licensed to the Apache Software Foundation (ASF) under one or more
+ * contributor license agreements.  See the NOTICE file distributed with
+ * this work for additional information regarding copyright ownership. */""",
+    "BSD-3-Clause": """// Copyright 2009 The Go Authors. All rights reserved.
+// Use of this source code is governed by a BSD-style
+// license that can be found in the LICENSE file.""",
+    "GPL-3.0-or-later": "word " * 3000 + """This program is free software: you can redistribute it and/or modify
+ it under the terms of the GNU General Public License as published by the Free Software Foundation, either
+ version 3 of the License, or (at your option) any later version.""",
+    None: "You must accept the terms of the license agreement, with permission of the public, under the law."}
+
+
+def test_usual_headers_have_their_licence(spark):
+    files = spark.createDataFrame([(str(k), v) for k, v in HEADERS.items()], "path string, text string")
+    found = {r.path: r.licence for r in scan_licences(files, usual_notices(spark)).collect()}
+    assert found == {str(k): k for k in HEADERS}
+
+
+SYSTEM_LICENCES = "/usr/share/common-licenses"
+
+
+@pytest.mark.skipif(not os.path.isdir(SYSTEM_LICENCES), reason="this system has no folder of licence texts")
+def test_whole_licence_texts_are_told_apart(spark):
+    expected = {"Apache-2.0": "Apache-2.0", "GPL-1": "GPL-1.0-only", "GPL-2": "GPL-2.0-only", "GPL-3": "GPL-3.0-only",
+                "LGPL-2": "LGPL-2.0-only", "LGPL-2.1": "LGPL-2.1-only", "LGPL-3": "LGPL-3.0-only",
+                "MPL-1.1": "MPL-1.1", "MPL-2.0": "MPL-2.0", "CC0-1.0": "CC0-1.0", "GFDL-1.2": "GFDL-1.2-only",
+                "GFDL-1.3": "GFDL-1.3-only", "Artistic": "Artistic-1.0", "BSD": "BSD-3-Clause"}
+    rows = []
+    for name in expected:
+        path = os.path.join(SYSTEM_LICENCES, name)
+        if os.path.isfile(path):
+            with open(path, encoding="utf-8") as file:
+                rows.append((f"{name}/LICENSE", file.read()))
+    files = spark.createDataFrame(rows, "path string, text string")
+    found = {r.path.split("/")[0]: r.licence for r in scan_licences(files, usual_notices(spark)).collect()}
+    assert found == {name: expected[name] for name in found} and len(found) == len(rows)
+
+
 # --- chats; all turns are made up for the test
 
 def test_each_branch_becomes_a_conversation(spark):
