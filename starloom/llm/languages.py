@@ -8,7 +8,7 @@ penalty on the likelihood decides how many languages the document has.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -75,16 +75,16 @@ def fit_profiles(labelled: DataFrame, smoothing: float = 0.5) -> LanguageProfile
     return LanguageProfiles(names, table / table.sum(0))
 
 
-def _shares(chances: np.ndarray, counts: np.ndarray, rounds: int = 40
-            ) -> tuple[np.ndarray, float]:
-    """Mixture shares by expectation-maximisation, and their log-likelihood."""
+def _shares(chances: np.ndarray, counts: np.ndarray, settled: float = 2e-3) -> tuple[np.ndarray, float]:
+    """Mixture shares by expectation-maximisation, and their log-likelihood.
+
+    It ends when a round moves no share by ``settled`` or more.
+    """
     total, weight = counts.sum(), np.full(chances.shape[1], 1.0 / chances.shape[1])
-    if len(weight) > 1:
-        for _ in range(rounds):
-            new = weight * (counts / (chances @ weight) @ chances) / total
-            moved, weight = np.abs(new - weight).max(), new
-            if moved < 2e-3:
-                break
+    moved = 1.0 if len(weight) > 1 else 0.0
+    while moved >= settled:
+        new = weight * (counts / (chances @ weight) @ chances) / total
+        moved, weight = np.abs(new - weight).max(), new
     return weight, float(counts @ np.log(chances @ weight))
 
 
@@ -133,14 +133,21 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles, penalty: flo
         "lang_shares array<struct<lang: string, share: double>>", keep=keep)
 
 
-def keep_identified(docs: DataFrame) -> DataFrame:
-    """The documents whose text is in some language; profiles come from their own ``lang``.
+def keep_identified(docs: DataFrame, languages: Collection[str] | None = None, least: float = 0.5
+                    ) -> DataFrame:
+    """The documents mostly in one of ``languages`` (all known ones by default).
 
-    Texts that are NULL or have no letter go.  If no document has a ``lang``,
-    every text with a letter stays.
+    ``docs`` has ``text`` and ``lang``, which teaches the profiles.  The main
+    language of a text must make up the share ``least`` of it, so texts in a
+    medley of languages go, as do those that are NULL or have no letter.
+    Where ``lang`` is NULL, the language found takes its place.  If no
+    document has a ``lang``, every text with a letter stays.
     """
     profiles = fit_profiles(docs)
     if not profiles.names:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return (identify_languages(docs, profiles).where(F.col("lang_pred") != UNKNOWN)
-            .select(*docs.columns))
+    known = [n for n in profiles.names if languages is None or n in languages]
+    lang = F.coalesce("lang", F.col("lang_pred").cast(docs.schema["lang"].dataType)).alias("lang")
+    return (identify_languages(docs, profiles)
+            .where(F.col("lang_pred").isin(known) & (F.col("score") >= least))
+            .select(*(lang if c == "lang" else c for c in docs.columns)))

@@ -50,6 +50,8 @@ NOTICES = [
     ("GFDL-1.3-only", "GNU Free Documentation License Version 1.3, 3 November 2008 "
                       "Copyright (C) 2000, 2001, 2002, 2007, 2008 Free Software Foundation, Inc."),
     ("MPL-1.1", "Mozilla Public License Version 1.1"),
+    ("MPL-1.1", "Mozilla Public License Version 1.1 1. Definitions. 1.0.1. Commercial Use means distribution or "
+                "otherwise making"),
     ("MPL-2.0", "Mozilla Public License Version 2.0"),
     ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions 1.1. Contributor means each individual or "
                 "legal entity that creates, contributes to"),

@@ -5,15 +5,17 @@ are linked when few bits differ.  Candidates come from an embedding: a
 fingerprint is cut into 32 segments of two bits and mapped to the number of
 set bits in each.  The Manhattan distance of two such points never exceeds
 the number of differing bits, so points further apart need no look at the
-bits.  The points are joined on a grid: their coordinates are dealt to
-``max_distance + 2`` bands, and a pair within the distance agrees on two whole
-bands at least, whichever they are.
+bits.  The points are joined on a grid: their coordinates are dealt to more
+bands than bits may differ, and a pair within the distance agrees on all the
+bands to spare, whichever they are.  More bands make smaller cells but more of
+them; their number follows from that of the fingerprints.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import accumulate, combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -64,15 +66,27 @@ def bit_count_points(prints: np.ndarray) -> np.ndarray:
     return (high | low) | ((high & low) << _ONE)
 
 
-def _band_masks(max_distance: int) -> np.ndarray:
-    bands = max_distance + 2
+def band_count(prints: int, max_distance: int) -> int:
+    """The number of bands that makes the join of so many fingerprints cheapest.
+
+    Two unrelated segments have equal bit counts with a chance of 3/8.  A row
+    sent to a cell costs about as much as twenty comparisons there.
+    """
+    def cost(bands: int) -> float:
+        spare = bands - max_distance
+        return comb(bands, spare) * (1 + prints * 0.375 ** (32 * spare / bands) / 20)
+
+    return min(range(max_distance + 1, min(32, max_distance + 12) + 1), key=cost)
+
+
+def _band_masks(max_distance: int, bands: int) -> np.ndarray:
     edges = np.linspace(0, 32, bands + 1).round().astype(int)
     masks = [sum(3 << (2 * s) for s in range(a, b)) for a, b in zip(edges, edges[1:])]
-    return np.array([a | b for a, b in combinations(masks, 2)], dtype=np.uint64)
+    return np.array([sum(some) for some in combinations(masks, bands - max_distance)], dtype=np.uint64)
 
 
-def _cells(max_distance: int):
-    masks = _band_masks(max_distance)
+def _cells(max_distance: int, bands: int):
+    masks = _band_masks(max_distance, bands)
 
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -109,7 +123,8 @@ def near_prints(prints: DataFrame, max_distance: int, block_rows: int = 1000) ->
     ``prints`` has each fingerprint once, as ``print``; those that differ in at
     most ``max_distance`` bits are linked.
     """
-    cells = prints.select("print").mapInArrow(_cells(max_distance), "cell bigint, print bigint")
+    bands = band_count(prints.count(), max_distance)
+    cells = prints.select("print").mapInArrow(_cells(max_distance, bands), "cell bigint, print bigint")
     edges = (spread_groups(cells, "cell", ["print"], block_rows)
              .select("cell", "print", "lo", "hi")
              .mapInArrow(_links(max_distance), "src bigint, dst bigint"))

@@ -12,7 +12,8 @@ import pytest
 from starloom.llm.embeddings import embedding_links, learn_code
 from starloom.llm.mixing import flight, mix, plan_mix, ranked_weights
 from starloom.llm.repair import PAYING, compress, expand
-from starloom.llm.simhash import drop_near_copies, fingerprint, simhash_groups
+from starloom.llm.simhash import (_band_masks, band_count, bit_count_points, drop_near_copies, fingerprint,
+                                  simhash_groups)
 from starloom.llm.token_files import PieceEncoder, read_documents, token_table, write_token_shards
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -77,6 +78,33 @@ def test_each_group_keeps_a_document_whatever_its_id(spark):
     assert {r.text: r.doc_id for r in kept} == dict(zip(texts, [None, None, 7, 7]))
 
 
+def test_comparisons_grow_with_the_fingerprints():
+    """Chance meetings for each of a million fingerprints, and of ten and a thousand times as many."""
+    def work(prints):
+        masks = _band_masks(4, band_count(prints, 4))
+        sample = bit_count_points(np.random.default_rng(1).integers(0, 1 << 63, 200_000).astype(np.uint64))
+        meetings = 0.0
+        for mask in masks[::max(1, len(masks) // 15)]:
+            _, sizes = np.unique(sample & mask, return_counts=True)
+            meetings += float((sizes * (sizes - 1)).sum()) / len(sample) ** 2
+        return len(masks) + meetings * prints / 20 * len(masks) / len(masks[::max(1, len(masks) // 15)])
+
+    few = work(1_000_000)
+    assert work(10_000_000) < 3 * few and work(1_000_000_000) < 12 * few
+
+
+def test_any_number_of_bands_finds_every_near_pair():
+    rng = np.random.default_rng(2)
+    one = rng.integers(0, 1 << 63, 3000).astype(np.uint64)
+    other = one.copy()
+    for _ in range(4):
+        other ^= np.uint64(1) << rng.integers(0, 64, 3000).astype(np.uint64)
+    for bands in range(5, 13):
+        masks = _band_masks(4, bands)
+        same = (bit_count_points(one)[:, None] & masks) == (bit_count_points(other)[:, None] & masks)
+        assert same.any(1).all()
+
+
 def test_simhash_groups_equal_all_pairs(spark):
     rng = np.random.default_rng(2)
     texts = [" ".join(rng.choice(list("abcdefgh"), 40)) for _ in range(40)]

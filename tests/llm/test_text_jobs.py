@@ -55,6 +55,16 @@ def test_a_text_in_two_languages_has_both_shares(profiles):
     assert 0.6 < found[0][1] < 0.85
 
 
+def test_chosen_languages_stay_and_missing_labels_are_filled(spark):
+    texts = [(i, invented(lang, 60, i), lang, None, None) for i, lang in enumerate(["xx", "yy"] * 6)]
+    texts += [(20, invented("xx", 60, 20), None, None, None), (21, invented("yy", 60, 21), None, None, None),
+              (22, invented("xx", 40, 22) + " " + invented("yy", 40, 22), None, None, None)]
+    docs = spark.createDataFrame(texts, DOCS)
+    kept = {r.doc_id: r for r in keep_identified(docs).collect()}
+    assert set(range(20, 22)) < set(kept) and (kept[20].lang, kept[21].lang) == ("xx", "yy")
+    assert {r.doc_id for r in keep_identified(docs, ["xx"], 0.8).collect()} == {0, 2, 4, 6, 8, 10, 20}
+
+
 def test_texts_without_letters_go(spark):
     for lang in ("xx", None):
         kept = keep_identified(docs_of(spark, ["bala bolo", "12 34", None, "é"], lang))
