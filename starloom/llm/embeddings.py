@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
 from ..session import checkpoint_root, ship_package
+from .arrays import finite_vector
 from .blocks import Forest, spread_groups, whole_runs
 
 
@@ -39,7 +40,7 @@ class BinaryCode:
 
 def learn_code(sample: np.ndarray, least_cosine: float, bits_per_table: int, recall: float = 0.999,
                rounds: int = 30) -> BinaryCode:
-    """Iterative quantisation of unit vectors, and as many tables as ``recall`` needs.
+    """Iterative quantisation of unit vectors in ``rounds`` steps, and the tables ``recall`` needs.
 
     The number of tables follows from the chance that two vectors at the
     threshold agree on all bits of a table, for vectors close to the centre,
@@ -63,7 +64,7 @@ def learn_code(sample: np.ndarray, least_cosine: float, bits_per_table: int, rec
     agree = (1 - angle / math.pi) ** width
     count = math.ceil(math.log(1 - recall) / math.log(1 - agree)) if agree < 1 else 1
     # Table after table takes the next bits, none of them twice.
-    codes = -(-count * width // size)
+    codes = max(1, -(-count * width // size))
     turns = [turn, *(np.linalg.qr(rng.standard_normal((size, size)))[0] for _ in range(codes - 1))]
     order = np.concatenate([i * size + rng.permutation(size) for i in range(codes)])
     return BinaryCode(centre, axes @ np.hstack(turns), order[:count * width].reshape(count, width))
@@ -141,12 +142,13 @@ def embedding_links(vectors: DataFrame, least_cosine: float = 0.93, sample_rows:
     """``(vec_id, n_links, component_id, kept)`` for every row of ``vectors``.
 
     ``vectors`` has ``vec_id``, ``embedding`` and ``label``; others columns are
-    ignored.  Two vectors are linked if their labels are equal and their cosine
-    is ``least_cosine`` or more.  A vector that is NULL, zero, of another
-    length than most or holds NULL or non-finite numbers has no links, nor has
-    one without a label.  ``n_links`` counts linked vectors, ``component_id``
-    is the smallest ``vec_id`` reachable, ``kept`` tells whether that is the
-    row's own.  Repeated rows link like any others.
+    ignored.  Two vectors are linked if their labels and lengths are equal and
+    their cosine is ``least_cosine`` or more.  A vector that is NULL, empty,
+    zero or holds NULL or non-finite numbers has no links, nor has one without
+    a label.  ``n_links`` counts linked vectors, ``component_id`` is the
+    smallest ``vec_id`` reachable (NULL only if all reached are NULL), ``kept``
+    tells whether that is the row's own.  Repeated rows link like any others,
+    and rows that share a ``vec_id`` have links of their own.
 
     The rotation is learnt from ``sample_rows`` vectors at most; the search
     covers all.  Tables use more bits the more vectors there are, about one
@@ -156,39 +158,48 @@ def embedding_links(vectors: DataFrame, least_cosine: float = 0.93, sample_rows:
     checkpoint_root(spark)
     ship_package(spark)
     rows = vectors.select("vec_id", F.col("label").cast("bigint").alias("label"), "embedding")
-    sizes = rows.where("embedding is not null").groupBy(F.size("embedding").alias("n")).count()
-    usual = sizes.orderBy(F.desc("count"), "n").first()
-    size = max(1, usual["n"] if usual else 1)
-    sound = (F.col("label").isNotNull() & (F.size("embedding") == size)
-             & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    sound = (F.col("label").isNotNull() & finite_vector("embedding")
              & F.exists("embedding", lambda x: x != 0))
     rows = rows.withColumn("embedding", F.when(sound, F.col("embedding")))
     distinct = (rows.where("embedding is not null").groupBy("label", "embedding")
-                .agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies"))
-                .select("node", "label", "copies", "embedding").checkpoint(eager=True))
-    most = distinct.groupBy("label").count().agg(F.max("count")).first()[0] or 1
-    bits = max(8, math.ceil(math.log2(max(1.0, most / cell_rows))))
-    sample = (distinct.orderBy(F.xxhash64("node")).limit(sample_rows)
-              .select(F.col("embedding").cast("array<double>")).toPandas()["embedding"])
-    points = np.stack(sample.to_list()) if len(sample) else np.zeros((0, size))
-    points = points / np.abs(points).max(axis=1, keepdims=True, initial=0)
-    points = points / np.linalg.norm(points, axis=1, keepdims=True)
-    code = spark.sparkContext.broadcast(learn_code(points, least_cosine, bits))
-
-    kind = vectors.schema["embedding"].dataType.simpleString()
-    filed = distinct.mapInArrow(_file(code, size), "cell bigint, table int, keys array<bigint>, "
-                                f"node bigint, group bigint, copies bigint, vector {kind}")
-    found = (spread_groups(filed, "cell", ["node"], block_rows)
-             .mapInArrow(_compare(least_cosine, size), "src bigint, dst bigint, links bigint")
-             .checkpoint(eager=True))
+                .agg(F.min("vec_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
+                .checkpoint(eager=True).withColumn("node", F.monotonically_increasing_id()))
+    found = spark.createDataFrame([], "src bigint, dst bigint, links bigint")
+    sizes = distinct.groupBy(F.size("embedding").alias("size"), "label").count().groupBy("size").agg(
+        F.max("count").alias("most"))
+    for row in sizes.collect():
+        some = distinct.where(F.size("embedding") == row["size"]).select("node", "label", "copies", "embedding")
+        found = found.unionByName(_links(some, row["size"], row["most"], least_cosine, sample_rows, cell_rows,
+                                         block_rows))
     links = found.groupBy(F.col("src").alias("node")).agg(F.sum("links").alias("links"))
     groups = connected_components(found.where("src <> dst"))
     named = (distinct.join(links, "node", "left").join(groups, "node", "left")
-             .select(F.col("label").alias("_label"), F.col("embedding").alias("_vector"),
+             .select(F.col("label").alias("_label"), F.col("embedding").alias("_vector"), "first_id",
                      (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n"),
-                     F.coalesce("component", "node").alias("component_id")))
+                     F.coalesce("component", "node").alias("component")))
+    smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     same = (F.col("label") == F.col("_label")) & (F.col("embedding") == F.col("_vector"))
-    return (rows.join(named, same, "left").select(
+    return (rows.join(named.join(smallest, "component"), same, "left").select(
         "vec_id", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_links"),
         F.coalesce("component_id", "vec_id").alias("component_id"))
-        .withColumn("kept", F.col("vec_id") == F.col("component_id")))
+        .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))
+
+
+def _links(distinct: DataFrame, size: int, most: int, least_cosine: float, sample_rows: int, cell_rows: int,
+           block_rows: int) -> DataFrame:
+    """``(src, dst, links)`` among vectors of one length, ``most`` of which share a label."""
+    spark = distinct.sparkSession
+    # So few vectors share one cell.
+    bits = max(8, math.ceil(math.log2(most / cell_rows))) if most > cell_rows else 0
+    sample = (distinct.orderBy(F.xxhash64("embedding")).limit(sample_rows)
+              .select(F.col("embedding").cast("array<double>")).toPandas()["embedding"])
+    points = np.stack(sample.to_list())
+    points = points / np.abs(points).max(axis=1, keepdims=True)
+    points = points / np.linalg.norm(points, axis=1, keepdims=True)
+    code = spark.sparkContext.broadcast(learn_code(points, least_cosine, bits))
+    kind = distinct.schema["embedding"].dataType.simpleString()
+    filed = distinct.mapInArrow(_file(code, size), "cell bigint, table int, keys array<bigint>, "
+                                f"node bigint, group bigint, copies bigint, vector {kind}")
+    return (spread_groups(filed, "cell", ["node"], block_rows)
+            .mapInArrow(_compare(least_cosine, size), "src bigint, dst bigint, links bigint")
+            .checkpoint(eager=True))

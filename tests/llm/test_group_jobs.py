@@ -55,6 +55,17 @@ def test_embedding_links_equal_all_pairs(spark):
     assert embedding_links(frame.limit(0)).collect() == []
 
 
+def test_vectors_of_all_lengths_and_without_ids_have_links(spark):
+    rows = [(i, [float(i + 1), 1.0], 1) for i in range(0, 90, 10)]
+    rows += [(100, [1.0, 2.0, 3.0], 1), (101, [1.0, 2.0, 3.1], 1), (102, [], 1)]
+    rows += [(None, [5.0, 5.0, 5.0, 5.0], 2), (None, [5.0, 5.0, 5.0, 5.1], 2), (7, [9.0], 3), (7, [-9.0], 3), (8, [1.0], 3)]
+    frame = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>, label int")
+    got = sorted((r.vec_id if r.vec_id is not None else -1, r.n_links, r.component_id, r.kept)
+                 for r in embedding_links(frame).collect() if r.vec_id is None or r.vec_id in (7, 8) or r.vec_id > 99)
+    assert got == [(-1, 1, None, True), (-1, 1, None, True), (7, 0, 7, True), (7, 1, 7, True), (8, 1, 7, False),
+                   (100, 1, 100, True), (101, 1, 100, False), (102, 0, 102, True)]
+
+
 @pytest.mark.parametrize("bits", [8, 14, 18])
 def test_near_vectors_meet_however_long_the_keys(bits):
     rng = np.random.default_rng(2)
