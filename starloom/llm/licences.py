@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
+
 # Titles and usual short notices of licences, by SPDX identifier.
 NOTICES = [
     ("MIT", "Released under the MIT License."),
@@ -109,18 +111,19 @@ def match_notices(files: DataFrame, templates: DataFrame, least: float = 0.75, w
     vocabulary = known.select(F.explode("terms").alias("term")).agg(F.collect_set("term")).scalar()
     texts = (files.select("path", _terms("text").alias("words")).withColumn("_known", vocabulary)
              .where(F.size("words") > 0))
-    held = texts.select(F.explode(F.array_intersect("words", "_known")).alias("term")).unionByName(
-        known.select(F.explode("terms").alias("term")))
-    total = texts.select(F.count(F.lit(1)).alias("n")).scalar() + known.select(F.count(F.lit(1)).alias("n")).scalar()
-    idf = held.groupBy("term").agg((F.log((total + 1) / (F.count(F.lit(1)) + 1)) + 1).alias("idf"))
-
     starts = F.sequence(F.lit(0), F.size("words") - 1, F.lit(step))
     windows = F.transform(starts, lambda at: F.struct(at.alias("at"), F.slice("words", at + 1, words).alias("some")))
     windows = F.filter(windows, lambda w: F.exists(w["some"], lambda t: t.rlike(CUES)))
-    passages = (texts.where(F.exists("words", lambda t: t.rlike(CUES)))
-                .select("path", "_known", F.explode(windows).alias("w"))
-                .select("path", F.col("w.at").alias("at"),
-                        F.array_sort(F.array_intersect("w.some", "_known")).alias("terms"))
+    windows = F.transform(windows, lambda w: F.struct(
+        w["at"].alias("at"), F.array_sort(F.array_intersect(w["some"], F.col("_known"))).alias("terms")))
+    # The texts are read once; what is kept of them is small.
+    checkpoint_root(files.sparkSession)
+    kept = texts.select("path", F.array_intersect("words", "_known").alias("held"), F.when(
+        F.exists("words", lambda t: t.rlike(CUES)), windows).alias("windows")).checkpoint(eager=True)
+    held = kept.select(F.explode("held").alias("term")).unionByName(known.select(F.explode("terms").alias("term")))
+    total = kept.select(F.count(F.lit(1)).alias("n")).scalar() + known.select(F.count(F.lit(1)).alias("n")).scalar()
+    idf = held.groupBy("term").agg((F.log((total + 1) / (F.count(F.lit(1)) + 1)) + 1).alias("idf"))
+    passages = (kept.select("path", F.explode("windows").alias("w")).select("path", "w.at", "w.terms")
                 .where(F.size("terms") > 0))
     scores = _cosines(passages.select("terms").distinct(), known, idf).where(F.col("score") >= least)
     best = scores.groupBy("terms").agg(F.max(F.struct("score", "licence")).alias("best"))
