@@ -20,7 +20,7 @@ from ..operators.joins import orphan_codes
 from ..operators.sketches import approx_distinct
 from ..operators.sinks import read_back, write_overwrite
 from ..plans import travel
-from ..session import scratch_path
+from ..session import checkpoint_root, scratch_path
 from ..sources import codebooks
 from ..sources.tables import Tables
 
@@ -490,12 +490,18 @@ def dimension_checks(relation: DataFrame, state: DataFrame, airports: DataFrame,
             ("temperature", relation, "cod_port", temperature, "cod_port")]
 
 
+def arrivals_per_code(t: Tables) -> DataFrame:
+    """Cleaned arrivals per state and port, counted once for all checks of their codes."""
+    checkpoint_root(t.spark)
+    return clean(t).groupBy("cod_state", "cod_port").agg(F.count(F.lit(1)).alias("arrivals")).checkpoint()
+
+
 def orphan_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct arrival codes missing from each dimension, with arrival counts."""
     t = Tables(spark, tables_dir)
-    c = clean(t)
-    parts = [orphan_codes(rel, fk, dim, pk).select(F.lit(name).alias("check_name"), "code",
-                                                      "arrivals")
+    c = arrivals_per_code(t)
+    parts = [orphan_codes(rel, fk, dim, pk, weight="arrivals").select(
+                 F.lit(name).alias("check_name"), "code", "arrivals")
              for name, rel, fk, dim, pk in dimension_checks(c, state_dim(t),
                                                    travel.dim_airports(t.airports),
                                                    temperature_dim(t))]
@@ -509,7 +515,7 @@ def fact_reference_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orphan code counts per dimension, before and after the fact filter."""
     t = Tables(spark, tables_dir)
     state, airports, temperature = state_dim(t), travel.dim_airports(t.airports), temperature_dim(t)
-    before = travel.arrival_partitions(clean(t))
+    before = arrivals_per_code(t)
     after = travel.fact_arrivals(before, state, airports, temperature)
     reports = [quality.check_references(dimension_checks(rel, state, airports, temperature))
                .select(F.lit(stage).alias("stage"), "check_name", "orphans", "passed")

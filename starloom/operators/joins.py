@@ -59,14 +59,16 @@ def semi_join_all(fact: DataFrame, checks: Sequence[tuple[DataFrame, str, str]])
     return out
 
 
-def orphan_codes(fact: DataFrame, fk: str, dim: DataFrame, pk: str) -> DataFrame:
+def orphan_codes(fact: DataFrame, fk: str, dim: DataFrame, pk: str, weight: str | None = None) -> DataFrame:
     """Distinct fact codes with no equal dimension value; NULL is an orphan.
 
     Returns ``code`` and ``arrivals`` (fact rows carrying the code).  The fact
     is aggregated per code first (partial aggregation on the map side), so
-    only one row per distinct code meets the anti-join.
+    only one row per distinct code meets the anti-join.  Where the fact is
+    counted already, ``weight`` names the column with the counts.
     """
-    per_code = fact.groupBy(F.col(fk).alias("code")).agg(F.count(F.lit(1)).alias("arrivals"))
+    rows = F.sum(weight) if weight else F.count(F.lit(1))
+    per_code = fact.groupBy(F.col(fk).alias("code")).agg(rows.alias("arrivals"))
     keys = dim.select(F.col(pk).alias("_dim_key")).where(F.col("_dim_key").isNotNull()).distinct()
     return per_code.join(keys, per_code["code"] == keys["_dim_key"], "left_anti")
 

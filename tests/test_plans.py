@@ -48,3 +48,10 @@ def test_songs_without_artist_or_title_count_as_songs(spark):
         "*", "'7' as userId", "1 as sessionId", "1541000000000 + itemInSession as ts",
         "'NextSong' as page", "1.0D as length", "'free' as level", "'f' as log_file")
     assert session_summary(log).first().distinct_songs == 4
+
+
+def test_checks_of_arrival_codes_read_no_arrivals_again(spark):
+    """The arrivals are counted once; what the checks then read is that count."""
+    for job in (travel.orphan_keys, travel.fact_reference_check):
+        checks = job(spark, data_dir("sf0.001"))
+        assert not [f for f in checks.inputFiles() if "arrivals.parquet" in f]
