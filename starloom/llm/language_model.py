@@ -121,7 +121,8 @@ def gather_words(counts: DataFrame, own_symbols: int, shared_symbols: int, most:
 
     last = F.conv(F.hex(F.substring(F.encode("word", "UTF-8"), -1, 1)), 16, 10).cast("int")
     by_byte = np.zeros(256, np.int64)
-    for row in counts.where(F.col("word") != END).groupBy(last.alias("byte")).agg(F.sum(F.col("n") + 1).alias("n")).collect():
+    ending = counts.where(F.col("word") != END).groupBy(last.alias("byte")).agg(F.sum(F.col("n") + 1).alias("n"))
+    for row in ending.collect():
         by_byte[row["byte"]] = row["n"]
     own = min(own_symbols - 1, len(words))
     ends = np.array([w[-1] for w in words], np.int64)

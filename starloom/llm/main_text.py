@@ -106,7 +106,8 @@ class _Blocks(HTMLParser):
             tag, number, above.number, path, above.block if tag in INLINE else number,
             skipped=above.skipped or tag in SKIPPED or hidden or tag == "header" and not above.inside,
             furniture=tag == "form" or tag not in ("html", "body", "article", "main") and bool(words & FURNITURE),
-            readers=tag not in ("html", "body") and bool(words & READERS), inside=above.inside or tag in ("article", "main"),
+            readers=tag not in ("html", "body") and bool(words & READERS),
+            inside=above.inside or tag in ("article", "main"),
             article=above.article or (number if tag == "article" else 0))
         self.elements.append(element)
         self.open.append(element)
