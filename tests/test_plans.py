@@ -6,6 +6,7 @@ import pytest
 
 from sqlcheck import data_dir
 from starloom.jobs import listening, music, travel
+from starloom.plans import music as stars
 
 
 def _plan(df) -> str:
@@ -55,3 +56,30 @@ def test_checks_of_arrival_codes_read_no_arrivals_again(spark):
     for job in (travel.orphan_keys, travel.fact_reference_check):
         checks = job(spark, data_dir("sf0.001"))
         assert not [f for f in checks.inputFiles() if "arrivals.parquet" in f]
+
+
+def _catalogue(spark, *rows):
+    return spark.createDataFrame(rows, "song_id string, artist_id string, title string, artist_name string")
+
+
+def _log(spark, *songs):
+    """Plays of one listener at one moment, made up for the tests."""
+    return spark.createDataFrame(
+        [("NextSong", 1000, "7", "free", 1, "Here", "Browser", song, "Band") for song in songs],
+        "page string, ts long, userId string, level string, sessionId int, location string, "
+        "userAgent string, song string, artist string")
+
+
+def test_repeated_plays_go_before_the_catalogue_join(spark):
+    rows = stars.songplay_candidates(_log(spark, "One", "One"), _catalogue(
+        spark, ("S1", "A1", "One", "Band"), ("S2", "A2", "One", "Band"), ("S2", "A2", "One", "Band")),
+        stars.WAREHOUSE)
+    assert sorted(r.song_id for r in rows.collect()) == ["S1", "S2"]
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join Inner") < plan.index("Aggregate")
+
+
+def test_song_with_two_titles_gives_a_moment_one_row(spark):
+    rows = stars.songplay_candidates(_log(spark, "One", "Uno"), _catalogue(
+        spark, ("S1", "A1", "One", "Band"), ("S1", "A1", "Uno", "Band")), stars.WAREHOUSE)
+    assert [r.song_id for r in rows.collect()] == ["S1"]
