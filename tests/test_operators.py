@@ -133,3 +133,10 @@ def test_replace_partitions_leaves_other_days(spark, workdir):
     replace_partitions(spark.createDataFrame([("d2", 20)], "day string, v int"), path, ["day"])
     got = sorted(tuple(r) for r in read_back(spark, path).select("day", "v").collect())
     assert got == [("d1", 1), ("d2", 20)]
+
+
+def test_sequential_id_keeps_rows_as_parquet(spark):
+    df = spark.range(1000, 0, -1).withColumnRenamed("id", "value")
+    out = sequential_id(df, "n", start=1, order=["value"])
+    assert out.inputFiles() and all(".parquet" in f for f in out.inputFiles())
+    assert out.where("n <> value").count() == 0 and out.count() == 1000
