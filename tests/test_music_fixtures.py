@@ -82,3 +82,24 @@ def test_first_epoch_millis_kept(spark):
     log, _ = _facts(spark)
     first = music.plays(log).orderBy("ts").first()
     assert str(first.start_time) == "2018-11-01 20:57:10.796000"
+
+
+def test_fact_rows_are_counted_without_being_built(spark):
+    """Every loading style: counts by any column equal those of the built fact."""
+    song = dict(artist_id="AR1", artist_name="Ann", artist_location=None, duration=200.2)
+    # SO1 has two titles, so plays of both may bring the same row.
+    cat = fixtures.catalog(spark, [dict(song, song_id=f"SO{n % 5}", title="Alpha") for n in range(10)]
+                  + [dict(song, song_id="SO1", title="Beta"), dict(song, song_id=None, title="Beta")])
+    log = fixtures.play_log(spark, [fixtures.event(1541105830796 + n // 4, "NextSong", "1" if n % 3 else None, "F",
+                                                   "paid" if n % 2 else "free", 139, n,
+                                                   ["Alpha", "Beta", "Gamma"][n % 3], "Ann", 200.0) for n in range(24)])
+    for profile in (music.WAREHOUSE, music.RELATIONAL, music.LAKE, music.PIPELINE):
+        fact = music.songplay_candidates(log, cat, profile)
+        for by in (["level"], ["song_id"], ["start_time", "artist_id"], ["session_id", "user_agent"]):
+            want = sorted(map(str, fact.groupBy(*by).count().collect()))
+            got = music.songplay_counts(log, cat, profile, by).withColumnRenamed("rows", "count")
+            assert sorted(map(str, got.collect())) == want
+
+    plan = music.songplay_counts(log, cat, music.LAKE, ["level"])._jdf.queryExecution().optimizedPlan()
+    join = plan.toString().split("Join Inner")[1]
+    assert join.count("Aggregate") == 2  # both sides are counted before they meet
