@@ -159,13 +159,15 @@ def _warehouse_counts(t: Tables, *by: str) -> DataFrame:
 def top_artist(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The most played artist name on the warehouse fact."""
     t = Tables(spark, tables_dir)
-    return music.top_artist(_warehouse_rows(t), music.dim_artists(t.song_catalog))
+    return music.top_artist(_warehouse_counts(t, "artist_id"), music.dim_artists(t.song_catalog),
+                            rows="rows")
 
 
 def plays_by_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Warehouse plays per listener gender, multiplied by repeated user rows."""
     t = Tables(spark, tables_dir)
-    return music.plays_by_gender(_warehouse_rows(t), music.dim_users(t.play_log))
+    return music.plays_by_gender(_warehouse_counts(t, "user_id"), music.dim_users(t.play_log),
+                                 rows="rows")
 
 
 def paid_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
