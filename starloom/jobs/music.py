@@ -329,12 +329,13 @@ def fact_profile_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     styles, built from the same log and catalogue, to show how the choices
     of join, keys and de-duplication change the fact."""
     t = Tables(spark, tables_dir)
-    counts = {name: music.songplay_candidates(t.play_log, t.song_catalog, profile)
+    counts = {name: music.songplay_counts(t.play_log, t.song_catalog, profile, ["song_id"])
               for name, profile in [("warehouse", music.WAREHOUSE),
                                     ("relational", music.RELATIONAL),
                                     ("lake", music.LAKE), ("scheduled", music.PIPELINE)]}
-    parts = [rows.agg(F.count(F.lit(1)).alias("fact_rows"),
-                      F.count("song_id").alias("matched_rows"))
+    matched = F.when(F.col("song_id").isNotNull(), F.col("rows"))
+    parts = [rows.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("fact_rows"),
+                      F.coalesce(F.sum(matched), F.lit(0)).alias("matched_rows"))
              .select(F.lit(name).alias("profile"), "fact_rows", "matched_rows")
              for name, rows in counts.items()]
     out = parts[0]
