@@ -231,18 +231,6 @@ UNION ALL SELECT 'songs', song_id, count(*) FROM songs GROUP BY 2 HAVING count(*
 UNION ALL SELECT 'artists', artist_id, count(*) FROM artists GROUP BY 2 HAVING count(*) > 1"""
 
 
-def warehouse_star(t: Tables) -> dict[str, DataFrame]:
-    """The five warehouse star tables (fact without IDs: reports only count it)."""
-    fact = _warehouse_rows(t)
-    return {
-        "songplays": fact,
-        "users": music.dim_users(t.play_log),
-        "songs": music.dim_songs(t.song_catalog),
-        "artists": music.dim_artists(t.song_catalog),
-        "time": music.dim_time(fact),
-    }
-
-
 def warehouse_dimensions(t: Tables) -> dict[str, DataFrame]:
     """The four dimensions of the warehouse star."""
     return {
@@ -270,9 +258,17 @@ def nonempty_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def required_null_check(spark: SparkSession, tables_dir: str, refuse: bool = False) -> DataFrame:
     """NULL counts of the required star columns; ``refuse`` raises on any NULL."""
-    star = warehouse_star(Tables(spark, tables_dir))
-    report = quality.null_counts({name: (star[name], cols)
-                                  for name, cols in STAR_REQUIRED.items()})
+    t = Tables(spark, tables_dir)
+    star = warehouse_dimensions(t)
+    # The fact is counted by what comes from plays and by what comes from songs.
+    required = STAR_REQUIRED["songplays"]
+    of_song = [c for c in required if c in ("song_id", "artist_id")]
+    of_play = [c for c in required if c not in of_song]
+    report = quality.null_counts({"songplays": (_warehouse_counts(t, *of_play), of_play)}, "rows")
+    report = report.unionByName(
+        quality.null_counts({"songplays": (_warehouse_counts(t, *of_song), of_song)}, "rows"))
+    report = report.unionByName(quality.null_counts(
+        {name: (table, STAR_REQUIRED[name]) for name, table in star.items()}))
     if refuse:
         quality.refuse_nulls(report)
     return report
