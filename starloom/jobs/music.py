@@ -177,7 +177,8 @@ def paid_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def paid_plays_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Paid-level plays per listener location in the warehouse fact."""
-    return music.paid_plays_by_location(_warehouse_rows(Tables(spark, tables_dir)))
+    return music.paid_plays_by_location(
+        _warehouse_counts(Tables(spark, tables_dir), "level", "location"), rows="rows")
 
 
 # --- quality reports of the warehouse star ------------------------------------
