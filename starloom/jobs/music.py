@@ -146,11 +146,6 @@ def songplays_hashed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return music.songplays(t.play_log, t.song_catalog, music.PIPELINE)
 
 
-def _warehouse_rows(t: Tables) -> DataFrame:
-    # The questions only count rows, so the dense IDs are not generated.
-    return music.songplay_candidates(t.play_log, t.song_catalog, music.WAREHOUSE)
-
-
 def _warehouse_counts(t: Tables, *by: str) -> DataFrame:
     # The questions only count rows, so the fact is neither built nor numbered.
     return music.songplay_counts(t.play_log, t.song_catalog, music.WAREHOUSE, by)
@@ -172,7 +167,7 @@ def plays_by_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def paid_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of paid-level plays in the warehouse fact."""
-    return music.paid_plays(_warehouse_rows(Tables(spark, tables_dir)))
+    return music.paid_plays(_warehouse_counts(Tables(spark, tables_dir), "level"), rows="rows")
 
 
 def paid_plays_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
