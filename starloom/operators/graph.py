@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
@@ -98,8 +98,9 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
                  .select("node", "rank",
                          (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0)))
                          .alias("_moved")))
-        moved = moved.checkpoint(eager=True)
-        total = moved.agg(F.sum("_moved")).first()[0]
+        seen = Observation()
+        moved = moved.observe(seen, F.sum("_moved").alias("total")).checkpoint(eager=True)
+        total = seen.get["total"]
         shift = (1.0 - total) / n
         nxt = moved.select("node", (F.col("_moved") + shift).alias("rank"),
                            F.abs(F.col("_moved") + shift - F.col("rank")).alias("_change"))
