@@ -59,3 +59,18 @@ def test_reset_namespace_and_sql_over_views(spark):
     out = sinks.sql_over_views(spark, "SELECT sum(x) AS s FROM t",
                                t=spark.createDataFrame([(1,), (2,)], "x int"))
     assert out.first().s == 3
+
+
+def test_plain_overwrite_does_not_shuffle(spark, workdir):
+    path = os.path.join(workdir, "t")
+    sinks.write_overwrite(spark.range(0, 30, 1, 3), path)
+    assert len([f for f in os.listdir(path) if f.endswith(".parquet")]) == 3
+    assert sorted(r.id for r in sinks.read_back(spark, path).collect()) == list(range(30))
+
+
+def test_compressed_raw_files_are_read(spark, workdir):
+    path = os.path.join(workdir, "songs")
+    rows = spark.createDataFrame([("S1", 2000), ("S2", 2001)], "song_id string, year int")
+    rows.write.option("compression", "gzip").json(path)
+    back = files.read_song_catalog(spark, path).select("song_id", "year")
+    assert sorted(map(tuple, back.collect())) == [("S1", 2000), ("S2", 2001)]
